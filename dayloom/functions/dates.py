@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-ONE_DAY = F.expr("INTERVAL '1' DAY")
-ONE_HOUR = F.expr("INTERVAL '1' HOUR")
+
+
+def one_day() -> Column:
+    """A one-day interval."""
+    return F.expr("INTERVAL '1' DAY")
+
+
+def one_hour() -> Column:
+    """A one-hour interval."""
+    return F.expr("INTERVAL '1' HOUR")
 
 # run_id is '<kind>__<ISO-8601 timestamp>', e.g. scheduled__2025-01-04T02:00:00+00:00.
 _RUN_ID_TS = (
@@ -63,7 +71,7 @@ def logical_ts_from_run_id(run_id: ColumnOrName) -> Column:
 
 def schedule_step(schedule: ColumnOrName) -> Column:
     """Step between runs: one hour for ``@hourly`` schedules, one day otherwise."""
-    return F.when(_col(schedule) == "@hourly", ONE_HOUR).otherwise(ONE_DAY)
+    return F.when(_col(schedule) == "@hourly", one_hour()).otherwise(one_day())
 
 
 def ds(t: ColumnOrName) -> Column:
@@ -95,13 +103,16 @@ def ds_format(c: ColumnOrName, in_fmt: str, out_fmt: str) -> Column:
     return F.date_format(parsed.cast("timestamp_ntz"), out_fmt)
 
 
-def adjacent_ds(t: ColumnOrName, step: Column = ONE_DAY) -> tuple[Column, Column]:
-    """``{{ prev_ds }}`` and ``{{ next_ds }}``: dates one step before and after ``t``."""
+def adjacent_ds(t: ColumnOrName, step: Column | None = None) -> tuple[Column, Column]:
+    """``{{ prev_ds }}`` and ``{{ next_ds }}``: dates one step before and after ``t``
+    (one day by default)."""
+    step = one_day() if step is None else step
     return ds(_col(t) - step), ds(_col(t) + step)
 
 
-def data_interval(t: ColumnOrName, step: Column = ONE_DAY) -> tuple[Column, Column]:
-    """Half-open data interval ``[t, t + step)`` of a run."""
+def data_interval(t: ColumnOrName, step: Column | None = None) -> tuple[Column, Column]:
+    """Half-open data interval ``[t, t + step)`` of a run (one day by default)."""
+    step = one_day() if step is None else step
     return _col(t), _col(t) + step
 
 

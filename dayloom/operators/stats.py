@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import ONE_DAY, day_start
+from dayloom.functions.dates import day_start, one_day
 from dayloom.operators.runs import latest_by
 
 TRY = ("dag_id", "run_id", "task_id", "try_number")
@@ -38,7 +38,7 @@ def concurrency_peaks(intervals: DataFrame, bucket: str = "1 minute") -> DataFra
         .select(
             "pool", "day",
             F.greatest(F.col("start_ts"), day_start("day")).alias("s"),
-            F.least(F.col("end_ts"), day_start("day") + ONE_DAY).alias("e"),
+            F.least(F.col("end_ts"), day_start("day") + one_day()).alias("e"),
         )
     events = pieces.select(
         "pool", "day",

@@ -51,10 +51,13 @@ def export_query_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).option("lineSep", "\r\n").csv(path)
 
 
+# Reading back: a quoted empty field is the empty string, and values may span lines.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``export_csv`` with a declared schema."""
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_text(df: DataFrame, col: str, path: str) -> None:
@@ -91,18 +94,20 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
 
 
 def publish_dataset(spark: SparkSession, src: str, dest: str, fmt: str = "parquet",
-                    schema: T.StructType | None = None) -> None:
+                    schema: T.StructType | None = None,
+                    read_options: dict[str, str] | None = None,
+                    write_options: dict[str, str] | None = None) -> None:
     """Copy the rows of ``src`` to ``dest`` in the same format, replacing what
     ``dest`` held.
 
     The copy is written in full to a sibling staging folder first and then swapped
     in, so a failed copy leaves the earlier destination content readable.
     """
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**dict(read_options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     staged = f"{dest.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    reader.load(src).write.format(fmt).save(staged)
+    reader.load(src).write.format(fmt).options(**dict(write_options or {})).save(staged)
     storage.swap_in(spark, staged, dest)
 
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.sources.workspace import ship_package
+
 
 def _filesystem(uri: str):
     from pyarrow import fs
@@ -43,6 +45,7 @@ def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFra
     Returns ``keep`` plus ``exists``, ``size_bytes`` (NULL when absent or a folder)
     and ``error`` (NULL unless the check itself failed; ``exists`` is NULL then).
     """
+    ship_package(manifest.sparkSession)
     narrowed = manifest.select(*keep, path.alias("_path"))
     schema = (
         ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrowed.schema.fields
@@ -70,6 +73,7 @@ def offload_values(df: DataFrame, value: str, root: str, limit: int) -> DataFram
     object's URI. Adds ``offloaded``; NULL values stay NULL and are never moved.
     Only the oversized rows pass through Python.
     """
+    ship_package(df.sparkSession)
     big = F.coalesce(F.octet_length(value) > limit, F.lit(False))
     base = root.rstrip("/")
     others = [c for c in df.columns if c != value]

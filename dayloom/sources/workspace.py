@@ -39,3 +39,29 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder URI under the work root, named after ``label``."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs with pandas UDFs or ``mapInPandas`` run library code on executors. The
+    package is zipped once per session into the work folder and added with
+    ``addPyFile``, which is how a library reaches every executor of a cluster.
+    """
+    import os
+    import zipfile
+
+    import dayloom
+
+    if spark.conf.get("spark.dayloom.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(dayloom.__file__))
+    local_zip = os.path.join(tempfile.mkdtemp(prefix="dayloom-pkg-"), "dayloom.zip")
+    with zipfile.ZipFile(local_zip, "w") as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local_zip)
+    spark.conf.set("spark.dayloom.shipped", "true")
