@@ -106,3 +106,19 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All rows of a stored table, in no order (``SELECT * FROM name``)."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """Path to hand to a file stream source for table ``name``.
+
+    A table stored as a folder is streamed as that folder. A table stored as a
+    single file is named by a glob that matches exactly that file, since a stream
+    source needs a folder or a pattern.
+    """
+    from dayloom.sources import storage
+
+    path = table_path(root, name)
+    fs, p = storage._fs_and_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
