@@ -192,3 +192,206 @@ def pool_concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
 def task_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile run time of every pipeline task."""
     return stats.duration_quantiles(_log(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs
+# above return. Current states pick the largest seq per task instance.
+CURRENT_STATES_SQL = """
+    SELECT dag_id, run_id, task_id, dt, seq, try_number, lower(trim(state)) AS state, logged_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY seq DESC) AS rn
+          FROM task_runs WHERE state IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_STATE_SQL = CURRENT_STATES_SQL
+
+STATUS_RULES_SQL = f"""
+    SELECT dag_id, run_id,
+           bool_and(state = 'success') AS all_success, bool_and(state = 'failed') AS all_failed,
+           bool_and(state IN ('success', 'failed')) AS all_done,
+           bool_or(state = 'success') AS one_success, bool_or(state = 'failed') AS one_failed,
+           NOT bool_or(state = 'failed') AS none_failed, NOT bool_or(state = 'skipped') AS none_skipped,
+           TRUE AS dummy
+    FROM ({CURRENT_STATES_SQL}) GROUP BY dag_id, run_id
+"""
+
+RUN_PROGRESS_SQL = f"""
+    SELECT dag_id, run_id,
+           CAST(count_if(state = 'running') AS BIGINT) AS running,
+           CAST(count_if(state = 'success') AS BIGINT) AS success,
+           CAST(count_if(state = 'failed') AS BIGINT) AS failed,
+           CAST(count_if(state = 'skipped') AS BIGINT) AS skipped,
+           CAST(count_if(state = 'up_for_retry') AS BIGINT) AS up_for_retry,
+           CAST(count_if(state NOT IN ('running', 'success', 'failed', 'skipped', 'up_for_retry'))
+                AS BIGINT) AS other,
+           CAST(count(*) AS BIGINT) AS tasks
+    FROM ({CURRENT_STATES_SQL}) GROUP BY dag_id, run_id
+"""
+
+PREVIOUS_SUCCESS_SQL = """
+    WITH st AS (
+        SELECT dag_id, dt, lower(trim(state)) AS state FROM (
+            SELECT *, row_number() OVER (PARTITION BY dag_id, dt, task_id ORDER BY seq DESC) AS rn
+            FROM task_runs WHERE state IS NOT NULL) WHERE rn = 1),
+    days AS (SELECT dag_id, dt, bool_and(state = 'success') AS day_success FROM st GROUP BY 1, 2)
+    SELECT dag_id, dt, day_success,
+           max(CASE WHEN day_success THEN dt END) OVER (
+               PARTITION BY dag_id ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS prev_success_dt
+    FROM days
+"""
+
+RUN_STATUS_SQL = f"""
+    WITH cur AS ({CURRENT_STATES_SQL}),
+    listed AS (SELECT DISTINCT dag_id, task_id FROM dag_tasks),
+    totals AS (SELECT dag_id, count(*) AS n FROM listed GROUP BY dag_id),
+    runs AS (SELECT DISTINCT dag_id, run_id FROM cur),
+    agg AS (
+        SELECT c.dag_id, c.run_id,
+               count_if(c.state IN ('failed', 'upstream_failed')) AS bad,
+               count_if(c.state IN ('success', 'skipped')) AS ok,
+               count_if(c.state IN ('success', 'skipped', 'failed', 'upstream_failed')) AS done
+        FROM cur c JOIN listed l ON c.dag_id = l.dag_id AND c.task_id = l.task_id
+        GROUP BY 1, 2)
+    SELECT r.dag_id, r.run_id,
+           CASE WHEN coalesce(a.bad, 0) > 0 THEN 'failed'
+                WHEN coalesce(a.ok, 0) = coalesce(t.n, 0) THEN 'success' ELSE 'running' END AS state,
+           CAST(coalesce(a.done, 0) AS BIGINT) AS tasks_done,
+           CAST(coalesce(t.n, 0) AS BIGINT) AS tasks_total
+    FROM runs r LEFT JOIN agg a USING (dag_id, run_id) LEFT JOIN totals t USING (dag_id)
+"""
+
+RETRY_SUMMARY_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM task_runs),
+    last AS (
+        SELECT dag_id, run_id, task_id, lower(trim(state)) AS final_state FROM (
+            SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY seq DESC) AS rn
+            FROM d WHERE state IS NOT NULL) WHERE rn = 1)
+    SELECT g.dag_id, g.run_id, g.task_id, g.tries, g.reports, l.final_state,
+           coalesce(l.final_state = 'success' AND g.bad, FALSE) AS recovered
+    FROM (SELECT dag_id, run_id, task_id, max(try_number) AS tries,
+                 CAST(count(DISTINCT seq) AS BIGINT) AS reports,
+                 coalesce(bool_or(lower(trim(state)) IN ('failed', 'up_for_retry')), FALSE) AS bad
+          FROM d GROUP BY 1, 2, 3) g
+    LEFT JOIN last l USING (dag_id, run_id, task_id)
+"""
+
+RUN_DURATIONS_SQL = """
+    SELECT dag_id, run_id, min(start_ts) AS first_start, max(end_ts) AS last_end,
+           CASE WHEN max(end_ts) >= min(start_ts)
+                THEN date_diff('microsecond', min(start_ts), max(end_ts)) / 1e6 END AS wall_s
+    FROM task_runs GROUP BY dag_id, run_id
+"""
+
+LATE_REPORTS_SQL = """
+    SELECT dt, CAST(count(*) AS BIGINT) AS reports,
+           CAST(count_if(logged_at > CAST(dt + INTERVAL 3 DAY AS TIMESTAMP)) AS BIGINT) AS late,
+           count_if(logged_at > CAST(dt + INTERVAL 3 DAY AS TIMESTAMP)) / count(*) AS late_share
+    FROM task_runs GROUP BY dt
+"""
+
+HAS_ROWS_SQL = """
+    WITH keys AS (
+        SELECT r.dag_id, CAST(d AS DATE) AS dt FROM dag_registry r,
+        generate_series(DATE '2025-01-01', DATE '2025-04-30', INTERVAL 1 DAY) AS g(d))
+    SELECT k.dag_id, k.dt, coalesce(bool_or(lower(trim(t.state)) = 'success'), FALSE) AS ready
+    FROM keys k LEFT JOIN task_runs t ON t.dag_id = k.dag_id AND t.dt = k.dt
+    GROUP BY k.dag_id, k.dt
+"""
+
+RECENT_WINDOW_RUNS_SQL = """
+    SELECT DISTINCT dag_id, dt FROM task_runs
+    WHERE dt BETWEEN DATE '2025-04-23' AND DATE '2025-04-30'
+"""
+
+WEEKDAY_CONTROLLER_RUNS_SQL = """
+    SELECT DISTINCT dag_id, dt, dayname(dt) AS day_name FROM task_runs WHERE isodow(dt) <= 5
+"""
+
+SLICE_INTERVAL_SQL = """
+    SELECT * FROM task_runs
+    WHERE logged_at >= TIMESTAMP '2025-03-01 00:00:00' AND logged_at < TIMESTAMP '2025-03-02 00:00:00'
+"""
+
+RUN_SQL_SQL = """
+    SELECT task_id, CAST(count(*) AS BIGINT) AS reports FROM task_runs
+    WHERE dt = DATE '2025-02-14' AND dag_id = 'warehouse_hourly_sync' GROUP BY task_id
+"""
+
+UPSTREAM_TASK_WAIT_SQL = """
+    WITH waiting AS (SELECT DISTINCT dag_id FROM dag_tasks WHERE task_id = 'wait_upstream'),
+    up AS (
+        SELECT dt, lower(trim(state)) AS upstream_state FROM (
+            SELECT *, row_number() OVER (PARTITION BY dt ORDER BY seq DESC) AS rn FROM task_runs
+            WHERE dag_id = 'warehouse_hourly_sync' AND task_id = 'publish' AND state IS NOT NULL)
+        WHERE rn = 1),
+    days AS (SELECT DISTINCT dag_id, dt FROM task_runs WHERE dag_id IN (SELECT dag_id FROM waiting))
+    SELECT d.dag_id, d.dt, u.upstream_state, coalesce(u.upstream_state = 'success', FALSE) AS ready
+    FROM days d LEFT JOIN up u USING (dt)
+"""
+
+LOOKUP_OUTPUT_SQL = """
+    WITH c AS (SELECT DISTINCT dag_id, dt FROM task_runs),
+    o AS (
+        SELECT dag_id, dt, value FROM (
+            SELECT *, row_number() OVER (PARTITION BY dag_id, dt ORDER BY seq DESC) AS rn
+            FROM task_outputs WHERE task_id = 'push_result' AND key = 'return_value') WHERE rn = 1)
+    SELECT c.dag_id, c.dt, o.value FROM c LEFT JOIN o USING (dag_id, dt)
+"""
+
+_RUN_TS_SQL = """
+    (CASE WHEN regexp_matches(run_id, '__\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\+00:00$')
+          THEN TRY_CAST(replace(regexp_extract(run_id, '__(.*)\\+00:00$', 1), 'T', ' ') AS TIMESTAMP)
+     END)
+"""
+
+ADJACENT_DS_SQL = f"""
+    WITH r AS (
+        SELECT DISTINCT t.dag_id, t.run_id, {_RUN_TS_SQL} AS ts,
+               CASE WHEN g.schedule = '@hourly' THEN INTERVAL 1 HOUR ELSE INTERVAL 1 DAY END AS step
+        FROM task_runs t LEFT JOIN dag_registry g USING (dag_id))
+    SELECT dag_id, run_id, strftime(ts - step, '%Y-%m-%d') AS prev_ds,
+           strftime(ts + step, '%Y-%m-%d') AS next_ds FROM r
+"""
+
+DATA_INTERVAL_SQL = f"""
+    WITH r AS (
+        SELECT DISTINCT t.dag_id, t.run_id, {_RUN_TS_SQL} AS ts,
+               CASE WHEN g.schedule = '@hourly' THEN INTERVAL 1 HOUR ELSE INTERVAL 1 DAY END AS step
+        FROM task_runs t LEFT JOIN dag_registry g USING (dag_id))
+    SELECT dag_id, run_id, ts AS interval_start, CAST(ts + step AS TIMESTAMP) AS interval_end FROM r
+"""
+
+TEMPLATED_RUN_PATHS_SQL = f"""
+    WITH r AS (SELECT DISTINCT dag_id, run_id, {_RUN_TS_SQL} AS ts FROM task_runs)
+    SELECT dag_id, run_id, strftime(ts, '%Y-%m-%d') AS ds, strftime(ts, '%Y%m%d') AS ds_nodash,
+           strftime(ts, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS ts,
+           strftime(ts, '%Y%m%dT%H%M%S') AS ts_nodash,
+           strftime(strptime(strftime(ts, '%Y%m%dT%H%M%S'), '%Y%m%dT%H%M%S'), '%Y-%m-%d-%H-%M')
+               AS formatted,
+           CASE WHEN ts IS NOT NULL
+                THEN 's3://lake-stage/exports/' || dag_id || '/' || strftime(ts, '%Y%m%d') || '.csv'
+           END AS export_path
+    FROM r
+"""
+
+TRIGGER_RULE_READINESS_SQL = f"""
+    WITH cur AS ({CURRENT_STATES_SQL}),
+    runs AS (SELECT DISTINCT dag_id, run_id FROM task_runs),
+    edges AS (SELECT DISTINCT dag_id, task_id, trigger_rule, unnest(upstream_task_ids) AS up
+              FROM dag_tasks WHERE len(upstream_task_ids) > 0),
+    pairs AS (
+        SELECT r.dag_id, r.run_id, e.task_id, e.trigger_rule, coalesce(c.state, 'none') AS s
+        FROM runs r JOIN edges e USING (dag_id)
+        LEFT JOIN cur c ON c.dag_id = r.dag_id AND c.run_id = r.run_id AND c.task_id = e.up)
+    SELECT dag_id, run_id, task_id, trigger_rule,
+           CASE trigger_rule
+               WHEN 'all_success' THEN bool_and(s = 'success')
+               WHEN 'all_failed' THEN bool_and(s = 'failed')
+               WHEN 'all_done' THEN bool_and(s IN ('success', 'failed'))
+               WHEN 'one_success' THEN bool_or(s = 'success')
+               WHEN 'one_failed' THEN bool_or(s = 'failed')
+               WHEN 'none_failed' THEN NOT bool_or(s = 'failed')
+               WHEN 'none_skipped' THEN NOT bool_or(s = 'skipped')
+               WHEN 'dummy' THEN TRUE END AS satisfied
+    FROM pairs GROUP BY dag_id, run_id, task_id, trigger_rule
+"""
