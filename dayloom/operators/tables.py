@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,14 +128,32 @@ def split_batches(df: DataFrame, spec: TableSpec, batch: str,
     return accepted, report
 
 
+@contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    """Scope ``partitionOverwriteMode=dynamic`` to one insert; catalog inserts read
+    the session setting, not the writer option."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
-    """Insert into a catalog table, matching columns by name rather than position."""
+    """Insert into a catalog table, matching columns by name rather than position.
+
+    With ``overwrite`` only the partitions present in ``df`` are replaced.
+    """
     spark = df.sparkSession
     cols = spark.table(table).columns
     writer = df.select(*cols).write
-    if overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.insertInto(table, overwrite=overwrite)
+    if not overwrite:
+        writer.insertInto(table)
+        return
+    with _dynamic_partition_overwrite(spark):
+        writer.insertInto(table, overwrite=True)
 
 
 def append_rows(df: DataFrame, table: str, spec: TableSpec, batch: str,

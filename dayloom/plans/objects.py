@@ -34,3 +34,52 @@ def input_readiness_report(spark: SparkSession, root: str) -> DataFrame:
 def distinct_objects_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct objects landed per bucket and day."""
     return O.distinct_objects_estimate(scan_table(spark, root, "landed_objects"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_URI_SQL = ("CASE WHEN store = 'file' THEN 'file://' || object_key "
+            "ELSE store || '://' || bucket || '/' || object_key END")
+
+OBJECT_URI_SQL = f"SELECT DISTINCT event_id, {_URI_SQL} AS uri FROM landed_objects"
+
+LANDED_OBJECT_CURRENT_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM landed_objects),
+    last AS (SELECT store, bucket, object_key, event_type FROM (
+        SELECT *, row_number() OVER (PARTITION BY store, bucket, object_key ORDER BY event_id DESC) AS rn
+        FROM d) WHERE rn = 1),
+    lastc AS (SELECT store, bucket, object_key, size_bytes, etag, landed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY store, bucket, object_key ORDER BY event_id DESC) AS rn
+        FROM d WHERE event_type = 'created') WHERE rn = 1),
+    v AS (SELECT store, bucket, object_key,
+                 CAST(count(DISTINCT CASE WHEN event_type = 'created' THEN event_id END) AS BIGINT) AS versions
+          FROM d GROUP BY 1, 2, 3)
+    SELECT v.store, v.bucket, v.object_key, l.event_type = 'created' AS exists, v.versions,
+           c.size_bytes, c.etag, c.landed_at
+    FROM v JOIN last l ON v.store = l.store AND v.bucket IS NOT DISTINCT FROM l.bucket
+                       AND v.object_key = l.object_key
+    LEFT JOIN lastc c ON v.store = c.store AND v.bucket IS NOT DISTINCT FROM c.bucket
+                      AND v.object_key = c.object_key
+"""
+
+ARRIVED_WITHIN_SQL = f"""
+    WITH l AS (SELECT {_URI_SQL} AS uri, landed_at FROM landed_objects WHERE event_type = 'created')
+    SELECT e.expect_id, min(l.landed_at) AS arrived_at, min(l.landed_at) IS NOT NULL AS arrived
+    FROM expected_objects e LEFT JOIN l
+      ON l.uri = e.uri AND l.landed_at <= e.expected_at + to_seconds(e.timeout_s)
+    GROUP BY e.expect_id
+"""
+
+INPUT_READINESS_REPORT_SQL = f"""
+    WITH l AS (SELECT {_URI_SQL} AS uri, landed_at FROM landed_objects WHERE event_type = 'created'),
+    per AS (
+        SELECT e.expect_id, e.dag_id, e.dt,
+               bool_or(l.landed_at <= e.expected_at + to_seconds(e.timeout_s)) AS ready,
+               bool_or(l.landed_at > e.expected_at + to_seconds(e.timeout_s)) AS after
+        FROM expected_objects e LEFT JOIN l ON l.uri = e.uri
+        GROUP BY 1, 2, 3)
+    SELECT dag_id, dt, CAST(count(*) AS BIGINT) AS expected,
+           CAST(count_if(coalesce(ready, FALSE)) AS BIGINT) AS ready,
+           CAST(count_if(NOT coalesce(ready, FALSE) AND coalesce(after, FALSE)) AS BIGINT) AS late,
+           CAST(count_if(NOT coalesce(ready, FALSE) AND NOT coalesce(after, FALSE)) AS BIGINT) AS missing
+    FROM per GROUP BY dag_id, dt
+"""

@@ -56,3 +56,23 @@ def text_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     files.write_text(values, "value", path)
     return files.read_text(spark, path)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+OUTPUT_HANDOFF_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM task_outputs),
+    last AS (SELECT dag_id, dt, task_id, key, value, pushed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY dag_id, dt, task_id, key ORDER BY seq DESC) AS rn
+        FROM d) WHERE rn = 1),
+    n AS (SELECT dag_id, dt, task_id, key, CAST(count(DISTINCT seq) AS BIGINT) AS pushes
+          FROM d GROUP BY 1, 2, 3, 4)
+    SELECT * FROM last JOIN n USING (dag_id, dt, task_id, key)
+"""
+
+OVERSIZED_OUTPUTS_SQL = """
+    SELECT dag_id, dt, task_id, key, CAST(octet_length(encode(value)) AS BIGINT) AS bytes FROM (
+        SELECT *, row_number() OVER (PARTITION BY dag_id, dt, task_id, key ORDER BY seq DESC) AS rn
+        FROM task_outputs) WHERE rn = 1 AND octet_length(encode(value)) > 65536
+"""
+
+TEXT_FILE_ROUNDTRIP_SQL = "SELECT value FROM task_outputs WHERE value IS NOT NULL"

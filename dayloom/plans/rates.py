@@ -86,3 +86,28 @@ def missing_partitions(spark: SparkSession, root: str, start: _dt.date = WINDOW_
     spine = spark.range(1).select(F.explode(date_spine(first, end)).alias("dt"))
     seen = _responses(spark, root).select(F.col("requested_dt").alias("dt")).distinct()
     return spine.join(seen, "dt", "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CHECK_RESPONSES_SQL = """
+    SELECT fetch_id, coalesce(status BETWEEN 200 AND 399 AND contains(body, 'rates'), FALSE) AS passes
+    FROM rate_responses
+"""
+
+MISSING_PARTITIONS_SQL = """
+    SELECT CAST(d AS DATE) AS dt
+    FROM generate_series(DATE '2025-01-01', DATE '2025-04-30', INTERVAL 1 DAY) AS g(d)
+    WHERE CAST(d AS DATE) NOT IN (SELECT requested_dt FROM rate_responses)
+"""
+
+RATES_SENSOR_CHECK_SQL = """
+    WITH s AS (SELECT requested_dt, endpoint, min(fetched_at) AS started_at
+               FROM rate_responses GROUP BY 1, 2),
+    w AS (SELECT r.*, s.started_at,
+                 coalesce(r.status BETWEEN 200 AND 399 AND contains(r.body, 'rates'), FALSE) AS ok
+          FROM rate_responses r JOIN s USING (requested_dt, endpoint)
+          WHERE r.fetched_at <= s.started_at + INTERVAL 600 SECOND)
+    SELECT requested_dt, endpoint, started_at, CAST(count(*) AS BIGINT) AS pokes,
+           bool_or(ok) AS ready, min(CASE WHEN ok THEN fetched_at END) AS ready_at
+    FROM w GROUP BY 1, 2, 3
+"""

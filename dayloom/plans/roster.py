@@ -311,3 +311,109 @@ def roster_load_publish(spark: SparkSession, root: str) -> DataFrame:
     if spark.table(name).isEmpty():
         TB.insert_rows(_roster(spark, root), name)
     return load_and_publish(spark, _batches(spark, root), name, work, f"{work}/published/roster")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+def _age_sql(c: str) -> str:
+    return (f"(CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+\\s*$') THEN "
+            f"TRY_CAST(trim(regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1)) AS INTEGER) END)")
+
+
+_AGE_SQL = _age_sql("age")
+
+
+def _band_sql(a: str) -> str:
+    return (f"(CASE WHEN {a} IS NULL THEN 'invalid' WHEN {a} < 18 THEN 'task_for_below_18' "
+            f"WHEN {a} > 60 THEN 'task_for_above_60' ELSE 'task_for_between_18_and_60' END)")
+
+
+PARSE_AGES_SQL = f"SELECT line_id, age AS age_text, {_AGE_SQL} AS age FROM roster_batches"
+
+ROUTE_BY_RANGE_SQL = f"SELECT id, age, {_band_sql('age')} AS band FROM roster"
+
+ROUTE_WITH_SQL = f"SELECT line_id, {_band_sql(_AGE_SQL)} AS branch FROM roster_batches"
+
+AGE_BAND_BRANCHING_SQL = (
+    f"SELECT line_id, {_AGE_SQL} AS age, {_band_sql(_AGE_SQL)} AS band FROM roster_batches"
+)
+
+APPLY_CALLABLE_SQL = (
+    f"SELECT line_id, {_AGE_SQL} + 5 AS age, strftime(batch_dt, '%Y-%m-%d') AS ds FROM roster_batches"
+)
+
+REPLACE_TEXT_SQL = "SELECT line_id, replace(location, 'age', 'age+5') AS location FROM roster_batches"
+
+STAMP_RUN_SQL = """
+    SELECT line_id, strftime(batch_dt, '%Y-%m-%d') AS ds, 'roster_daily_load' AS dag_id
+    FROM roster_batches
+"""
+
+KEY_VIOLATIONS_SQL = """
+    SELECT line_id, batch_dt, src_key, 'null_key' AS reason FROM roster_batches WHERE src_key IS NULL
+    UNION ALL
+    SELECT line_id, batch_dt, src_key, 'repeated_in_batch' FROM roster_batches b
+    WHERE src_key IS NOT NULL AND (SELECT count(*) FROM roster_batches c
+                                   WHERE c.batch_dt = b.batch_dt AND c.src_key = b.src_key) > 1
+    UNION ALL
+    SELECT line_id, batch_dt, src_key, 'already_stored' FROM roster_batches
+    WHERE src_key IN (SELECT src_key FROM roster WHERE src_key IS NOT NULL)
+"""
+
+LENGTH_VIOLATIONS_SQL = """
+    SELECT line_id, 'name' AS column_name, CAST(length(rtrim(name)) AS INTEGER) AS length,
+           30 AS max_length FROM roster_batches WHERE length(rtrim(name)) > 30
+    UNION ALL
+    SELECT line_id, 'location', CAST(length(rtrim(location)) AS INTEGER), 100
+    FROM roster_batches WHERE length(rtrim(location)) > 100
+"""
+
+ASSIGN_SERIAL_SQL = """
+    SELECT line_id, (SELECT coalesce(max(id), 0) FROM roster)
+                    + row_number() OVER (ORDER BY line_id) AS id
+    FROM roster_batches
+"""
+
+EXPORT_CSV_SQL = "SELECT * FROM roster_batches"
+PUBLISH_DATASET_SQL = "SELECT * FROM roster_batches"
+CREATE_TABLE_SQL = "SELECT * FROM roster"
+
+APPEND_ROWS_SQL = f"""
+    WITH v AS (
+        SELECT *, (length(rtrim(name)) > 30 OR length(rtrim(location)) > 100
+                   OR (age IS NOT NULL AND NOT regexp_matches(age, '^\\s*[+-]?[0-9]+\\s*$'))) AS bad
+        FROM roster_batches),
+    rejected AS (SELECT batch_dt FROM v GROUP BY batch_dt HAVING bool_or(coalesce(bad, FALSE)))
+    SELECT line_id, batch_dt, src_key, name, location, {_AGE_SQL} AS age FROM roster_batches
+    WHERE batch_dt NOT IN (SELECT batch_dt FROM rejected)
+"""
+
+REPLACE_BY_KEY_SQL = f"""
+    WITH ok AS (
+        SELECT * FROM roster_batches
+        WHERE src_key IS NOT NULL AND coalesce(length(rtrim(name)) <= 30, TRUE)
+          AND coalesce(length(rtrim(location)) <= 100, TRUE)),
+    w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY src_key ORDER BY received_at DESC, line_id DESC) AS rn
+        FROM ok) WHERE rn = 1),
+    mx AS (SELECT coalesce(max(id), 0) AS m FROM roster)
+    SELECT r.id, r.src_key, r.name, r.location, r.age, r.loaded_dt FROM roster r
+    WHERE r.src_key IS NULL OR r.src_key NOT IN (SELECT src_key FROM w)
+    UNION ALL
+    SELECT r.id, r.src_key, w.name, w.location, {_age_sql('w.age')},
+           w.batch_dt
+    FROM roster r JOIN w ON r.src_key = w.src_key
+    UNION ALL
+    SELECT (SELECT m FROM mx) + row_number() OVER (ORDER BY line_id), src_key, name, location,
+           {_AGE_SQL}, batch_dt
+    FROM w WHERE src_key NOT IN (SELECT src_key FROM roster WHERE src_key IS NOT NULL)
+"""
+
+ROSTER_LOAD_PUBLISH_SQL = f"""
+    WITH ok AS (
+        SELECT * FROM roster_batches
+        WHERE src_key IS NOT NULL AND coalesce(length(rtrim(name)) <= 30, TRUE)
+          AND coalesce(length(rtrim(location)) <= 100, TRUE)),
+    n AS (SELECT (SELECT coalesce(max(id), 0) FROM roster) + row_number() OVER (ORDER BY line_id) AS id,
+                 src_key, name, location, {_AGE_SQL} + 5 AS age FROM ok)
+    SELECT id, src_key, name, location, age, {_band_sql('age')} AS band FROM n
+"""

@@ -76,3 +76,23 @@ def cron_schedule_spine(spark: SparkSession, root: str, start: _dt.date = WINDOW
         "dag_id", "schedule", F.explode(stamps).alias("logical_ts")
     )
     return by_cron.unionByName(stepped)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SCHEDULE_SPINE_SQL = """
+    WITH days AS (
+        SELECT r.dag_id, r.schedule, CAST(d AS DATE) AS day FROM dag_registry r,
+        generate_series(DATE '2025-01-01', DATE '2025-04-30', INTERVAL 1 DAY) AS g(d)
+        WHERE CAST(d AS DATE) >= r.start_date AND (r.end_date IS NULL OR CAST(d AS DATE) <= r.end_date)),
+    offs AS (
+        SELECT dag_id, day, 0 AS minutes FROM days WHERE schedule IN ('@daily', '1 day')
+        UNION ALL
+        SELECT dag_id, day, CAST(split_part(schedule, ' ', 2) AS INTEGER) * 60
+                            + CAST(split_part(schedule, ' ', 1) AS INTEGER)
+        FROM days WHERE regexp_matches(schedule, '^[0-9]{1,2} [0-9]{1,2} \\* \\* \\*$')
+          AND CAST(split_part(schedule, ' ', 1) AS INTEGER) < 60
+          AND CAST(split_part(schedule, ' ', 2) AS INTEGER) < 24
+        UNION ALL
+        SELECT dag_id, day, h * 60 FROM days, range(0, 24) AS t(h) WHERE schedule = '@hourly')
+    SELECT dag_id, CAST(day AS TIMESTAMP) + to_minutes(minutes) AS logical_ts FROM offs
+"""

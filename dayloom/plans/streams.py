@@ -92,3 +92,13 @@ def decode_from(spark: SparkSession, source: str, sink: str, checkpoint: str) ->
     run_to_end(rows.writeStream.format("parquet").option("path", sink)
                .option("checkpointLocation", checkpoint))
     return spark.read.schema(TASK_RUNS).parquet(sink)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+INGEST_ARRIVALS_SQL = "SELECT DISTINCT * FROM landed_objects"
+
+RUN_STATE_STREAM_SQL = """
+    SELECT dag_id, run_id, task_id, dt, seq, try_number, lower(trim(state)) AS state, logged_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY seq DESC) AS rn
+          FROM task_runs WHERE state IS NOT NULL) WHERE rn = 1
+"""

@@ -115,3 +115,25 @@ def catchup_backfill(spark: SparkSession, root: str) -> DataFrame:
 def daily_report(log: DataFrame) -> DataFrame:
     """Reports per logical date and pipeline, repeats counted."""
     return log.groupBy("dt", "dag_id").agg(F.count(F.lit(1)).alias("reports"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+DELETE_WHERE_SQL = """
+    SELECT * FROM task_runs
+    WHERE ((dt = DATE '2025-02-14' AND dag_id = 'warehouse_hourly_sync') IS NOT TRUE)
+"""
+WRITE_DAY_PARTITIONS_SQL = "SELECT * FROM task_runs"
+TASK_LOG_CSV_EXPORT_SQL = "SELECT * FROM task_runs"
+LARGE_RESULT_HANDOFF_SQL = "SELECT * FROM task_runs"
+RUN_RECORD_RELOAD_SQL = "SELECT DISTINCT dt, dag_id FROM task_runs"
+
+CATCHUP_BACKFILL_SQL = """
+    WITH days AS (
+        SELECT r.dag_id, CAST(d AS DATE) AS dt FROM dag_registry r,
+        generate_series(DATE '2025-01-01', DATE '2025-04-30', INTERVAL 1 DAY) AS g(d)
+        WHERE r.catchup AND NOT r.is_paused AND r.schedule IS NOT NULL
+          AND CAST(d AS DATE) >= r.start_date
+          AND (r.end_date IS NULL OR CAST(d AS DATE) <= r.end_date))
+    SELECT dag_id, dt, 'backfill__' || strftime(dt, '%Y-%m-%d') || 'T00:00:00+00:00' AS run_id
+    FROM days WHERE (dag_id, dt) NOT IN (SELECT DISTINCT dag_id, dt FROM task_runs)
+"""
