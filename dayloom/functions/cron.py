@@ -13,7 +13,7 @@ midnight.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Presets and the cron expression each stands for.
@@ -68,32 +68,46 @@ def field_values(field: Column, lo: int, hi: int) -> Column:
     return F.when(valid, F.array_sort(F.array_distinct(F.flatten(parts))))
 
 
-def parse_cron(expr: Column) -> Column:
-    """``struct<minutes, hours, doms, months, dows, dom_any, dow_any>`` of a cron
-    expression or preset; NULL when it is not a valid five-field expression."""
-    text = F.trim(expr)
-    for name, cron in PRESETS.items():
-        text = F.when(F.lower(text) == name, F.lit(cron)).otherwise(text)
-    fields = F.split(F.regexp_replace(text, r"\s+", " "), " ")
-    five = F.size(fields) == 5
-    minute, hour, dom, month, dow = (F.get(fields, i) for i in range(5))
-    month = _names_to_numbers(month, MONTH_NAMES, 1)
-    dow = _names_to_numbers(dow, WEEKDAY_NAMES, 0)
-    dows = F.array_distinct(F.transform(field_values(dow, 0, 7), lambda d: d % 7))
-    s = F.struct(
-        field_values(minute, 0, 59).alias("minutes"),
-        field_values(hour, 0, 23).alias("hours"),
-        field_values(dom, 1, 31).alias("doms"),
-        field_values(month, 1, 12).alias("months"),
-        dows.alias("dows"),
-        dom.startswith("*").alias("dom_any"),
-        dow.startswith("*").alias("dow_any"),
+def with_parsed_cron(df: DataFrame, schedule: str, out: str = "cron") -> DataFrame:
+    """Add ``out``: ``struct<minutes, hours, doms, months, dows, dom_any, dow_any>``
+    of the cron expression or preset in column ``schedule``; NULL when it is not a
+    valid five-field expression.
+
+    The parse runs in stages of plain columns, so each piece of text is split once
+    per row rather than once per use.
+    """
+    presets = F.create_map(*[F.lit(x) for kv in PRESETS.items() for x in kv])
+    staged = df.withColumn("_cron_t", F.trim(F.col(schedule)))
+    text = F.coalesce(F.element_at(presets, F.lower(F.col("_cron_t"))), F.col("_cron_t"))
+    staged = staged.withColumn("_cron_f", F.split(F.regexp_replace(text, r"\s+", " "), " "))
+    staged = staged.withColumns({
+        "_cron_n": F.size("_cron_f"),
+        "_cron_mi": F.get(F.col("_cron_f"), 0),
+        "_cron_h": F.get(F.col("_cron_f"), 1),
+        "_cron_dom": F.get(F.col("_cron_f"), 2),
+        "_cron_mo": _names_to_numbers(F.get(F.col("_cron_f"), 3), MONTH_NAMES, 1),
+        "_cron_dow": _names_to_numbers(F.get(F.col("_cron_f"), 4), WEEKDAY_NAMES, 0),
+    })
+    staged = staged.withColumns({
+        "_cron_minutes": field_values(F.col("_cron_mi"), 0, 59),
+        "_cron_hours": field_values(F.col("_cron_h"), 0, 23),
+        "_cron_doms": field_values(F.col("_cron_dom"), 1, 31),
+        "_cron_months": field_values(F.col("_cron_mo"), 1, 12),
+        "_cron_dows7": field_values(F.col("_cron_dow"), 0, 7),
+    })
+    dows = F.array_distinct(F.transform("_cron_dows7", lambda d: d % 7))
+    parts = ["_cron_minutes", "_cron_hours", "_cron_doms", "_cron_months", "_cron_dows7"]
+    valid = (F.col("_cron_n") == 5)
+    for c in parts:
+        valid = valid & F.col(c).isNotNull()
+    parsed = F.struct(
+        F.col("_cron_minutes").alias("minutes"), F.col("_cron_hours").alias("hours"),
+        F.col("_cron_doms").alias("doms"), F.col("_cron_months").alias("months"),
+        dows.alias("dows"), F.col("_cron_dom").startswith("*").alias("dom_any"),
+        F.col("_cron_dow").startswith("*").alias("dow_any"),
     )
-    all_ok = (
-        s["minutes"].isNotNull() & s["hours"].isNotNull() & s["doms"].isNotNull()
-        & s["months"].isNotNull() & s["dows"].isNotNull()
-    )
-    return F.when(five & all_ok, s)
+    helper = ["_cron_t", "_cron_f", "_cron_n", "_cron_mi", "_cron_h", "_cron_dom", "_cron_mo", "_cron_dow", *parts]
+    return staged.withColumn(out, F.when(valid, parsed)).drop(*helper)
 
 
 def day_matches(cron: Column, day: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.functions import cron as C
 from dayloom.functions.dates import date_spine, day_start
 from dayloom.sources.catalog import scan_table
+from dayloom.sources.workspace import work_root
 
 WINDOW_START = _dt.date(2025, 1, 1)
 WINDOW_END = _dt.date(2025, 4, 30)
@@ -48,8 +49,14 @@ def cron_schedule_spine(spark: SparkSession, root: str, start: _dt.date = WINDOW
                         end: _dt.date = WINDOW_END) -> DataFrame:
     """Logical timestamps of any five-field cron schedule, preset or fixed step
     within the window, with the schedule each came from."""
-    days = _active_days(scan_table(spark, root, "dag_registry"), start, end)
-    parsed = days.withColumn("_cron", C.parse_cron(F.col("schedule")))
+    # One parse per pipeline, checkpointed so that both branches below reuse it.
+    work_root(spark)
+    registry = C.with_parsed_cron(scan_table(spark, root, "dag_registry"), "schedule", "_cron") \
+        .checkpoint()
+    lo = F.greatest(F.col("start_date"), F.lit(start))
+    hi = F.least(F.coalesce(F.col("end_date"), F.lit(end)), F.lit(end))
+    parsed = registry.select("dag_id", "schedule", "start_date", "_cron",
+                             F.explode(date_spine(lo, hi)).alias("day"))
     by_cron = parsed.where(F.col("_cron").isNotNull() & C.day_matches(F.col("_cron"), F.col("day")))
     stamps = F.flatten(F.transform(
         F.col("_cron.hours"),
