@@ -49,9 +49,9 @@ def _parsed(body: Column) -> Column:
 
 
 def rate_entries(body: Column) -> dict[str, Column]:
-    """Parsed parts of a body: ``base``, ``rate_date`` and ``entries``, an array of
-    ``struct<currency, rate>``; ``entries`` is NULL unless the body is one JSON
-    object whose ``rates`` is an object."""
+    """Parsed parts of a body: ``is_object`` (the body is one JSON object), ``base``,
+    ``rate_date`` and ``entries``, an array of ``struct<currency, rate>``; ``entries``
+    is NULL unless the body is one JSON object whose ``rates`` is an object."""
     v = _parsed(body)
     rates = F.try_variant_get(v, "$.rates", "map<string,variant>")
     date_text = F.try_variant_get(v, "$.date", "string")
@@ -70,6 +70,7 @@ def rate_entries(body: Column) -> dict[str, Column]:
         F.map_entries(rates), lambda e: entry(e["key"], e["value"])
     )
     return {
+        "is_object": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
         "base": F.try_variant_get(v, "$.base", "string"),
         "rate_date": rate_date,
         "entries": entries,

@@ -76,8 +76,8 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
     several lines.
 
     Each file is read whole and parsed into ``base``, ``date`` and an open currency
-    map ``rates`` of ``decimal(18,6)``; files that are not one JSON object with an
-    object of rates give no row. ``fetch_id`` is taken from the file name with
+    map ``rates`` of ``decimal(18,6)`` (NULL when absent or not an object); files
+    that are not one JSON object give no row. ``fetch_id`` is taken from the file name with
     ``id_pattern``.
     """
     raw = spark.read.text(path, wholetext=True).select(
@@ -87,7 +87,7 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
     rates = F.map_from_entries(
         F.transform(p["entries"], lambda e: F.struct(e["currency"], e["rate"]))
     )
-    return raw.where(p["entries"].isNotNull()).select(
+    return raw.where(p["is_object"]).select(
         F.regexp_extract("_file", id_pattern, 1).cast("bigint").alias("fetch_id"),
         p["base"].alias("base"), p["rate_date"].alias("date"), rates.alias("rates"),
     )
