@@ -89,3 +89,56 @@ def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return samples.groupBy("dag_id", "task_id").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")
     ).select("dag_id", "task_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def sensor_overruns(log: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Tries of sensor tasks (tasks with a ``timeout_s``) that ran longer than it.
+
+    A try's run time is the ``duration_s`` of its largest-``seq`` report that has one.
+    The task list is small and fixed per deployment; adaptive execution broadcasts it
+    when its measured size allows.
+    """
+    sensors = tasks.where(F.col("timeout_s").isNotNull()).select("dag_id", "task_id", "timeout_s") \
+        .dropDuplicates(["dag_id", "task_id"])
+    timed = log.where(F.col("duration_s").isNotNull()).join(sensors, ["dag_id", "task_id"], "left_semi")
+    last = latest_by(timed, TRY, ["seq"], ["dt", "duration_s"])
+    return last.join(sensors, ["dag_id", "task_id"]).where(
+        F.col("duration_s") > F.col("timeout_s")
+    ).select(*TRY, "dt", "duration_s", "timeout_s",
+             (F.col("duration_s") - F.col("timeout_s")).alias("overrun_s"))
+
+
+def slot_waits(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per pool and day: how long tries waited queued before they started.
+
+    A try's wait runs from its first ``queued`` report to its earliest ``start_ts``;
+    tries never queued or never started are left out. The day is the day the try
+    was first queued.
+    """
+    from dayloom.functions.dates import seconds_between
+    from dayloom.functions.values import normalize_state
+
+    per_try = log.groupBy(*TRY).agg(
+        F.min(F.when(normalize_state("state") == "queued", F.col("logged_at"))).alias("queued_at"),
+        F.min("start_ts").alias("started_at"),
+        F.max(F.struct("seq", "pool")).alias("_p"),
+    ).where(F.col("queued_at").isNotNull() & F.col("started_at").isNotNull()
+            & (F.col("started_at") >= F.col("queued_at")))
+    waits = per_try.select(
+        F.col("_p.pool").alias("pool"), F.to_date("queued_at").alias("day"),
+        seconds_between("queued_at", "started_at").alias("wait_s"),
+    )
+    return waits.groupBy("pool", "day").agg(
+        F.count(F.lit(1)).alias("tries"),
+        F.avg("wait_s").alias("avg_wait_s"),
+        F.percentile_approx("wait_s", 0.95, accuracy).alias("p95_wait_s"),
+        F.max("wait_s").alias("max_wait_s"),
+    )
+
+
+def run_intervals(log: DataFrame) -> DataFrame:
+    """``(dag_id, start_ts, end_ts)`` per run: its first start to its last finish."""
+    agg = log.groupBy("dag_id", "run_id").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+    )
+    return agg.where(F.col("end_ts") > F.col("start_ts")).select("dag_id", "start_ts", "end_ts")

@@ -111,3 +111,45 @@ RATES_SENSOR_CHECK_SQL = """
            bool_or(ok) AS ready, min(CASE WHEN ok THEN fetched_at END) AS ready_at
     FROM w GROUP BY 1, 2, 3
 """
+
+_ENTRIES_SQL = """
+    WITH b AS (
+        SELECT fetch_id, requested_dt, fetched_at, status, body FROM rate_responses
+        WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT'),
+    k AS (SELECT *, unnest(json_keys(body, '$.rates')) AS currency FROM b)
+    SELECT fetch_id, requested_dt, fetched_at, status, body,
+           json_extract_string(body, '$.base') AS base,
+           CASE WHEN regexp_matches(json_extract_string(body, '$.date'), '^\\d{4}-\\d{2}-\\d{2}$')
+                THEN TRY_CAST(json_extract_string(body, '$.date') AS DATE) END AS rate_date,
+           currency,
+           CASE WHEN json_type(json_extract(body, '$.rates') -> currency)
+                     IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(json_extract_string(json_extract(body, '$.rates') -> currency, '$')
+                              AS DECIMAL(18, 6)) END AS rate
+    FROM k
+"""
+
+EXPLODE_RATES_SQL = f"""
+    SELECT fetch_id, requested_dt, base, rate_date, currency, rate FROM ({_ENTRIES_SQL})
+"""
+
+RATES_DAILY_TABLE_SQL = f"""
+    SELECT requested_dt, base, currency, rate, rate_date, fetch_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY requested_dt, base, currency
+                                     ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM ({_ENTRIES_SQL})
+        WHERE status BETWEEN 200 AND 399 AND contains(body, 'rates')
+          AND rate IS NOT NULL AND base IS NOT NULL)
+    WHERE rn = 1
+"""
+
+RATES_GAP_REPORT_SQL = f"""
+    WITH cur AS ({RATES_DAILY_TABLE_SQL}),
+    spine AS (
+        SELECT CAST(d AS DATE) AS dt, c AS currency
+        FROM generate_series(DATE '2025-01-01', DATE '2025-04-30', INTERVAL 1 DAY) AS g(d),
+             unnest(['CAD', 'HKD', 'ISK', 'PHP', 'DKK', 'GBP', 'JPY', 'CHF', 'EUR', 'NZD', 'USD',
+                     'SGD', 'AUD']) AS u(c))
+    SELECT dt, currency FROM spine
+    WHERE (dt, currency) NOT IN (SELECT requested_dt, currency FROM cur WHERE base = 'USD')
+"""

@@ -395,3 +395,107 @@ TRIGGER_RULE_READINESS_SQL = f"""
                WHEN 'dummy' THEN TRUE END AS satisfied
     FROM pairs GROUP BY dag_id, run_id, task_id, trigger_rule
 """
+
+_REACH_SQL = """
+    WITH RECURSIVE nodes AS (SELECT DISTINCT dag_id, task_id FROM dag_tasks),
+    raw AS (SELECT DISTINCT dag_id, unnest(upstream_task_ids) AS src, task_id AS dst FROM dag_tasks),
+    edges AS (SELECT r.* FROM raw r JOIN nodes n ON n.dag_id = r.dag_id AND n.task_id = r.src),
+    paths(dag_id, src, dst, hops) AS (
+        SELECT dag_id, src, dst, 1 FROM edges
+        UNION
+        SELECT p.dag_id, p.src, e.dst, p.hops + 1
+        FROM paths p JOIN edges e ON p.dag_id = e.dag_id AND p.dst = e.src)
+    SELECT * FROM paths
+"""
+
+FAILED_TASK_IMPACT_SQL = f"""
+    WITH cur AS ({CURRENT_STATES_SQL}),
+    reach AS (SELECT dag_id, src, dst, min(hops) AS hops FROM ({_REACH_SQL}) GROUP BY 1, 2, 3)
+    SELECT c.dag_id, c.run_id, c.task_id AS failed_task_id, r.dst AS downstream_task_id,
+           CAST(r.hops AS INTEGER) AS hops
+    FROM cur c JOIN reach r ON r.dag_id = c.dag_id AND r.src = c.task_id
+    WHERE c.state = 'failed'
+"""
+
+TASK_DEPTH_LEVELS_SQL = f"""
+    WITH p AS ({_REACH_SQL}),
+    agg AS (SELECT dag_id, dst AS task_id, max(hops) AS level, count(DISTINCT src) AS ancestors
+            FROM p GROUP BY 1, 2)
+    SELECT t.dag_id, t.task_id, CAST(coalesce(a.level, 0) AS INTEGER) AS level,
+           CAST(coalesce(a.ancestors, 0) AS INTEGER) AS ancestors
+    FROM (SELECT DISTINCT dag_id, task_id FROM dag_tasks) t LEFT JOIN agg a USING (dag_id, task_id)
+"""
+
+POOL_CONCURRENCY_PEAK_SQL = """
+    WITH r AS (
+        SELECT pool, start_ts, end_ts FROM (
+            SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id, try_number
+                                         ORDER BY seq DESC) AS rn
+            FROM task_runs WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL)
+        WHERE rn = 1 AND end_ts > start_ts),
+    days AS (
+        SELECT pool, start_ts, end_ts, CAST(d AS DATE) AS day
+        FROM r, generate_series(CAST(CAST(start_ts AS DATE) AS TIMESTAMP),
+                                end_ts - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY) AS g(d)),
+    pieces AS (
+        SELECT pool, day, greatest(start_ts, CAST(day AS TIMESTAMP)) AS s,
+               least(end_ts, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY) AS e FROM days),
+    ev AS (SELECT pool, day, s AS ts, 1 AS delta FROM pieces
+           UNION ALL SELECT pool, day, e AS ts, -1 AS delta FROM pieces),
+    run AS (SELECT pool, day, sum(delta) OVER (PARTITION BY pool, day ORDER BY ts, delta
+                                               ROWS UNBOUNDED PRECEDING) AS open FROM ev)
+    SELECT pool, day, CAST(max(open) AS BIGINT) AS peak FROM run GROUP BY pool, day
+"""
+
+
+def sensor_overruns(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor task tries that ran longer than the sensor's declared timeout."""
+    return stats.sensor_overruns(_log(spark, root), scan_table(spark, root, "dag_tasks"))
+
+
+def pool_slot_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool and day, how long task tries waited queued before they started."""
+    return stats.slot_waits(_log(spark, root))
+
+
+def run_concurrency_excess(spark: SparkSession, root: str) -> DataFrame:
+    """Per pipeline and day, the most runs active at once against its
+    ``max_active_runs``, with ``excess`` when the limit was passed."""
+    intervals = stats.run_intervals(_log(spark, root)).withColumnRenamed("dag_id", "pool")
+    peaks = stats.concurrency_peaks(intervals).withColumnRenamed("pool", "dag_id")
+    limits = scan_table(spark, root, "dag_registry").select("dag_id", "max_active_runs")
+    return peaks.join(limits, "dag_id", "left").select(
+        "dag_id", "day", "peak", "max_active_runs",
+        F.coalesce(F.col("peak") > F.col("max_active_runs"), F.lit(False)).alias("excess"),
+    )
+
+
+SENSOR_OVERRUNS_SQL = """
+    WITH s AS (SELECT DISTINCT dag_id, task_id, timeout_s FROM dag_tasks WHERE timeout_s IS NOT NULL),
+    t AS (SELECT * FROM (
+        SELECT r.*, row_number() OVER (PARTITION BY r.dag_id, r.run_id, r.task_id, r.try_number
+                                       ORDER BY r.seq DESC) AS rn
+        FROM task_runs r WHERE r.duration_s IS NOT NULL
+          AND (r.dag_id, r.task_id) IN (SELECT dag_id, task_id FROM s)) WHERE rn = 1)
+    SELECT t.dag_id, t.run_id, t.task_id, t.try_number, t.dt, t.duration_s, s.timeout_s,
+           t.duration_s - s.timeout_s AS overrun_s
+    FROM t JOIN s USING (dag_id, task_id) WHERE t.duration_s > s.timeout_s
+"""
+
+RUN_CONCURRENCY_EXCESS_SQL = """
+    WITH r AS (SELECT dag_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts
+               FROM task_runs GROUP BY dag_id, run_id HAVING max(end_ts) > min(start_ts)),
+    days AS (SELECT dag_id, start_ts, end_ts, CAST(d AS DATE) AS day
+             FROM r, generate_series(CAST(CAST(start_ts AS DATE) AS TIMESTAMP),
+                                     end_ts - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY) AS g(d)),
+    pieces AS (SELECT dag_id, day, greatest(start_ts, CAST(day AS TIMESTAMP)) AS s,
+                      least(end_ts, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY) AS e FROM days),
+    ev AS (SELECT dag_id, day, s AS ts, 1 AS delta FROM pieces
+           UNION ALL SELECT dag_id, day, e, -1 FROM pieces),
+    run AS (SELECT dag_id, day, sum(delta) OVER (PARTITION BY dag_id, day ORDER BY ts, delta
+                                                 ROWS UNBOUNDED PRECEDING) AS open FROM ev),
+    peaks AS (SELECT dag_id, day, CAST(max(open) AS BIGINT) AS peak FROM run GROUP BY 1, 2)
+    SELECT p.dag_id, p.day, p.peak, g.max_active_runs,
+           coalesce(p.peak > g.max_active_runs, FALSE) AS excess
+    FROM peaks p LEFT JOIN dag_registry g USING (dag_id)
+"""
