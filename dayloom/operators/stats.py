@@ -49,8 +49,11 @@ def concurrency_peaks(intervals: DataFrame, bucket: str = "1 minute") -> DataFra
     ).select("pool", "day", "_ev.ts", "_ev.delta") \
         .withColumn("b", F.date_trunc("minute", "ts") if bucket == "1 minute"
                     else F.window("ts", bucket).start.cast("timestamp_ntz"))
-    # Net change per (pool, day, ts); ends and starts at one instant net out first,
-    # then the running total at that instant is the open count after it.
+    # Cluster once by (pool, day, bucket): the per-instant sums, the in-bucket sweep
+    # and the bucket summaries below all reuse this partitioning. Net change per
+    # instant first, so ends and starts at one instant net out before the running
+    # total is read.
+    events = events.repartition("pool", "day", "b")
     per_ts = events.groupBy("pool", "day", "b", "ts").agg(
         F.sum("delta").alias("net"),
     )

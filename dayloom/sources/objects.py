@@ -24,19 +24,22 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _stat(uri: str) -> tuple[bool | None, int | None, str | None]:
+def _list_folder(parent: str) -> tuple[list[tuple[str, bool, int | None]], str | None]:
+    """Entries directly under ``parent`` as ``(uri, is_file, size)``, or an error."""
     from pyarrow import fs
 
     try:
-        filesystem, path = _filesystem(uri)
-        info = filesystem.get_file_info(path)
+        filesystem, base = _filesystem(parent)
+        infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
     except Exception as exc:  # reported per row, apart from absence
-        return None, None, f"{type(exc).__name__}: {exc}"
-    if info.type == fs.FileType.NotFound:
-        return False, None, None
-    if info.type == fs.FileType.File:
-        return True, int(info.size), None
-    return True, None, None
+        return [], f"{type(exc).__name__}: {exc}"
+    out = []
+    for info in infos:
+        rel = info.path[len(base.rstrip("/")):]
+        uri = parent.rstrip("/") + rel
+        is_file = info.type == fs.FileType.File
+        out.append((uri, is_file, int(info.size) if is_file else None))
+    return out, None
 
 
 def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFrame:
@@ -44,25 +47,49 @@ def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFra
 
     Returns ``keep`` plus ``exists``, ``size_bytes`` (NULL when absent or a folder)
     and ``error`` (NULL unless the check itself failed; ``exists`` is NULL then).
+    Each distinct parent folder is listed once, on the executors, and the manifest
+    is joined with the listing, so the number of storage calls grows with the
+    number of folders rather than the number of objects.
     """
-    ship_package(manifest.sparkSession)
-    narrowed = manifest.select(*keep, path.alias("_path"))
-    schema = (
-        ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrowed.schema.fields
-                  if f.name != "_path")
-        + ", exists boolean, size_bytes bigint, error string"
+    spark = manifest.sparkSession
+    ship_package(spark)
+    rows = manifest.select(*keep, path.alias("_path")).withColumn(
+        "_parent", F.regexp_replace("_path", r"/[^/]*$", "")
     )
+    parents = rows.select("_parent").where(F.col("_parent").isNotNull()).distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            stats = [_stat(p) if p is not None else (None, None, "no path") for p in batch["_path"]]
-            out = batch.drop(columns=["_path"])
-            out["exists"] = pd.array([s[0] for s in stats], dtype="boolean")
-            out["size_bytes"] = pd.array([s[1] for s in stats], dtype="Int64")
-            out["error"] = [s[2] for s in stats]
-            yield out
-
-    return narrowed.mapInPandas(run, schema)
+            out = {"_parent": [], "_path": [], "_is_file": [], "_size": [], "_error": []}
+            for parent in batch["_parent"]:
+                entries, error = _list_folder(parent)
+                if error is not None:
+                    entries = [(None, None, None)]
+                for uri, is_file, size in entries:
+                    out["_parent"].append(parent)
+                    out["_path"].append(uri)
+                    out["_is_file"].append(is_file)
+                    out["_size"].append(size)
+                    out["_error"].append(error)
+            yield pd.DataFrame({
+                "_parent": out["_parent"], "_path": out["_path"],
+                "_is_file": pd.array(out["_is_file"], dtype="boolean"),
+                "_size": pd.array(out["_size"], dtype="Int64"), "_error": out["_error"],
+            })
+
+    listing = parents.mapInPandas(
+        run, "_parent string, _path string, _is_file boolean, _size bigint, _error string"
+    )
+    found = listing.where(F.col("_path").isNotNull()).select(
+        "_path", "_size", F.lit(True).alias("_hit")
+    )
+    failed = listing.where(F.col("_error").isNotNull()).select("_parent", "_error").distinct()
+    joined = rows.join(found, "_path", "left").join(failed, "_parent", "left")
+    error = F.when(F.col("_path").isNull(), F.lit("no path")).otherwise(F.col("_error"))
+    exists = F.when(error.isNull(), F.coalesce(F.col("_hit"), F.lit(False)))
+    return joined.select(
+        *keep, exists.alias("exists"), F.col("_size").alias("size_bytes"), error.alias("error")
+    )
 
 
 def offload_values(df: DataFrame, value: str, root: str, limit: int) -> DataFrame:

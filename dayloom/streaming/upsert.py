@@ -19,23 +19,36 @@ from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
 
+BUCKET = "key_bucket"
+
+
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], part_col: str) -> None:
+               order: Sequence[str], part_col: str, buckets: int = 8) -> None:
     """Merge ``updates`` into the folder at ``path`` partitioned by ``part_col``.
 
     Per key the row with the greatest ``order`` wins, stored or new; with an empty
     ``order`` rows are exact repeats and one copy is kept. ``part_col`` must be a
-    function of the key, so every key lives in one partition.
+    function of the key, so every key lives in one partition. Each day is further
+    split into ``buckets`` sub-partitions by a hash of the key, so a late row
+    rewrites one bucket of its day, not the whole day.
     """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     staged_updates = new_work_dir(spark, "batch")
-    updates.write.parquet(staged_updates)
+    updates.withColumn(BUCKET, bucket).write.parquet(staged_updates)
     updates = spark.read.parquet(staged_updates)
-    days = [r[0] for r in updates.select(part_col).distinct().collect()]
-    if not days:
+    touched = sorted((r[0], r[1]) for r in updates.select(part_col, BUCKET).distinct().collect())
+    if not touched:
         return
     merged = updates
     if storage.exists(spark, path):
-        stored = spark.read.schema(updates.schema).parquet(path).where(F.col(part_col).isin(days))
+        by_day: dict = {}
+        for day, b in touched:
+            by_day.setdefault(day, []).append(b)
+        hit = None
+        for day, bs in by_day.items():
+            term = (F.col(part_col) == F.lit(day)) & F.col(BUCKET).isin(bs)
+            hit = term if hit is None else hit | term
+        stored = spark.read.schema(updates.schema).parquet(path).where(hit)
         merged = stored.unionByName(updates)
     values = [c for c in updates.columns if c not in keys and c not in order]
     if order:
@@ -45,7 +58,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
     staged = new_work_dir(spark, "merge")
     merged.write.parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(part_col, BUCKET).parquet(path)
 
 
 def run_to_end(writer) -> None:
