@@ -1,12 +1,11 @@
 """Task dependency graphs: edges, reachability with shortest hops, and levels.
 
 The graph of each pipeline is its task list; edges run from each upstream task to
-the task that lists it. Reachability is computed breadth-first for all sources at
-once: each round joins the newest frontier with the edge list, so the work per
-round is proportional to the pairs first reached in that round. Rounds end when no
-new pair appears, so depth is unbounded. Each round's frontier is checkpointed to
-the session's checkpoint folder, which keeps the plan small and survives executor
-loss.
+the task that lists it. Reachability with shortest and longest path lengths is
+computed for all pipelines at once by path doubling, so depth is unbounded and the
+number of distributed rounds grows with its logarithm. Each round is checkpointed
+to the session's checkpoint folder, which keeps the plan small and survives
+executor loss.
 """
 
 from __future__ import annotations
@@ -25,53 +24,44 @@ def task_edges(tasks: DataFrame) -> DataFrame:
     return raw.join(nodes, ["dag_id", "up_task_id"], "left_semi")
 
 
-def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """All ``(dag_id, src, dst, hops)`` with ``dst`` reachable from ``src``.
+def closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """All ``(dag_id, src, dst, min_hops, max_hops)`` with ``dst`` reachable from
+    ``src``: the shortest and the longest path length.
 
-    ``hops`` is the length of the shortest path. The graph must be acyclic or the
-    rounds stop at ``max_rounds`` with an error.
+    Path doubling: each round joins the closure with itself, so paths of up to
+    2^k edges are known after k rounds and the number of rounds grows with the
+    logarithm of the graph depth. A round ends the loop when the pair count and
+    the sums of both hop counts stop changing (all three move one way only). Each
+    round is checkpointed to the session's checkpoint folder. A cycle keeps the
+    longest paths growing and stops with an error after ``max_rounds``.
     """
-    e = edges.select("dag_id", F.col("up_task_id").alias("_mid"), F.col("task_id").alias("_next"))
-    frontier = edges.select(
-        "dag_id", F.col("up_task_id").alias("src"), F.col("task_id").alias("dst"),
-        F.lit(1).alias("hops"),
-    ).checkpoint()
-    reached = frontier
-    for _ in range(max_rounds):
-        step = (
-            frontier.join(e, (frontier.dag_id == e.dag_id) & (frontier.dst == e._mid))
-            .select(frontier.dag_id, "src", F.col("_next").alias("dst"),
-                    (F.col("hops") + 1).alias("hops"))
-            .distinct()
-            .join(reached, ["dag_id", "src", "dst"], "left_anti")
-            .checkpoint()
-        )
-        if step.isEmpty():
-            return reached
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
-    raise RuntimeError("task graph has a cycle or is deeper than max_rounds")
-
-
-def levels(tasks: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Level of each task: 0 without upstream tasks, else 1 + the largest upstream
-    level (the longest chain leading to it). Iterates until no level changes."""
-    level = tasks.select("dag_id", "task_id").distinct().withColumn("level", F.lit(0)).checkpoint()
+    c = edges.groupBy("dag_id", F.col("up_task_id").alias("src"), F.col("task_id").alias("dst")) \
+        .agg(F.lit(1).alias("min_hops"), F.lit(1).alias("max_hops")).checkpoint()
+
+    def summary(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum("min_hops"), F.sum("max_hops")).first())
+
+    seen = summary(c)
     for _ in range(max_rounds):
-        ups = level.select("dag_id", F.col("task_id").alias("up_task_id"),
-                           F.col("level").alias("_up_level"))
-        proposed = edges.join(ups, ["dag_id", "up_task_id"]).groupBy("dag_id", "task_id").agg(
-            (F.max("_up_level") + 1).alias("_new")
-        )
-        nxt = level.join(proposed, ["dag_id", "task_id"], "left").select(
-            "dag_id", "task_id",
-            F.greatest(F.col("level"), F.coalesce(F.col("_new"), F.lit(0))).alias("level"),
-            (F.coalesce(F.col("_new"), F.lit(0)) > F.col("level")).alias("_changed"),
+        a, b = c.alias("a"), c.alias("b")
+        longer = a.join(b, (F.col("a.dag_id") == F.col("b.dag_id")) & (F.col("a.dst") == F.col("b.src"))) \
+            .select(F.col("a.dag_id").alias("dag_id"), F.col("a.src").alias("src"),
+                    F.col("b.dst").alias("dst"),
+                    (F.col("a.min_hops") + F.col("b.min_hops")).alias("min_hops"),
+                    (F.col("a.max_hops") + F.col("b.max_hops")).alias("max_hops"))
+        nxt = c.unionByName(longer).groupBy("dag_id", "src", "dst").agg(
+            F.min("min_hops").alias("min_hops"), F.max("max_hops").alias("max_hops")
         ).checkpoint()
-        if nxt.where("_changed").isEmpty():
-            return nxt.drop("_changed")
-        level = nxt.drop("_changed")
-    raise RuntimeError("task graph has a cycle or is deeper than max_rounds")
+        now = summary(nxt)
+        if now == seen:
+            return nxt
+        c, seen = nxt, now
+    raise RuntimeError("task graph has a cycle or is deeper than 2^max_rounds")
+
+
+def reachability(edges: DataFrame) -> DataFrame:
+    """``(dag_id, src, dst, hops)``: every reachable pair with its shortest path."""
+    return closure(edges).select("dag_id", "src", "dst", F.col("min_hops").alias("hops"))
 
 
 def downstream_of_failed(current: DataFrame, reach: DataFrame) -> DataFrame:
@@ -87,14 +77,14 @@ def downstream_of_failed(current: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def depth_levels(tasks: DataFrame) -> DataFrame:
-    """Per task: its level and the number of distinct tasks it depends on."""
-    edges = task_edges(tasks)
-    reach = reachability(edges)
-    anc = reach.groupBy("dag_id", F.col("dst").alias("task_id")).agg(
-        F.count_distinct("src").alias("ancestors")
+    """Per task: its level (0 without upstream tasks, else the longest chain of
+    dependencies leading to it) and the number of distinct tasks it depends on."""
+    reach = closure(task_edges(tasks))
+    per_task = reach.groupBy("dag_id", F.col("dst").alias("task_id")).agg(
+        F.max("max_hops").alias("level"), F.count(F.lit(1)).alias("ancestors")
     )
-    lv = levels(tasks, edges)
-    return lv.join(anc, ["dag_id", "task_id"], "left").select(
-        "dag_id", "task_id", F.col("level").cast("int").alias("level"),
+    nodes = tasks.select("dag_id", "task_id").distinct()
+    return nodes.join(per_task, ["dag_id", "task_id"], "left").select(
+        "dag_id", "task_id", F.coalesce(F.col("level"), F.lit(0)).cast("int").alias("level"),
         F.coalesce(F.col("ancestors"), F.lit(0)).cast("int").alias("ancestors"),
     )

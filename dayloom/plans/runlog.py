@@ -138,12 +138,21 @@ def upstream_task_wait(spark: SparkSession, root: str, upstream_dag: str = "ware
     return runs.upstream_ready(days, log, upstream_dag, upstream_task, ("success",))
 
 
+def _distinct_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(dag_id, run_id)`` with the run's logical timestamp ``t``.
+
+    ``t`` is its own projection, so the run-id parse runs once per run even though
+    later columns use it several times.
+    """
+    return _log(spark, root).select("dag_id", "run_id").distinct().select(
+        "dag_id", "run_id", D.logical_ts_from_run_id("run_id").alias("t")
+    )
+
+
 def _runs_with_step(spark: SparkSession, root: str) -> DataFrame:
     registry = scan_table(spark, root, "dag_registry").select("dag_id", "schedule")
-    distinct_runs = _log(spark, root).select("dag_id", "run_id").distinct()
-    return distinct_runs.join(registry, "dag_id", "left").select(
-        "dag_id", "run_id", D.logical_ts_from_run_id("run_id").alias("t"),
-        D.schedule_step("schedule").alias("step"),
+    return _distinct_runs(spark, root).join(registry, "dag_id", "left").select(
+        "dag_id", "run_id", "t", D.schedule_step("schedule").alias("step"),
     )
 
 
@@ -164,10 +173,10 @@ def data_interval(spark: SparkSession, root: str) -> DataFrame:
 def templated_run_paths(spark: SparkSession, root: str,
                         export_root: str = "s3://lake-stage/exports") -> DataFrame:
     """Template values of each run and an export path built from a setting."""
-    t = D.logical_ts_from_run_id("run_id")
+    t = F.col("t")
     nodash = D.ts_nodash(t)
     base = export_root.rstrip("/")
-    return _log(spark, root).select("dag_id", "run_id").distinct().select(
+    return _distinct_runs(spark, root).select(
         "dag_id", "run_id", D.ds(t).alias("ds"), D.ds_nodash(t).alias("ds_nodash"),
         D.ts_iso(t).alias("ts"), nodash.alias("ts_nodash"),
         D.ds_format(nodash, "yyyyMMdd'T'HHmmss", "yyyy-MM-dd-HH-mm").alias("formatted"),

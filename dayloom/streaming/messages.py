@@ -22,9 +22,12 @@ JSON_OPTIONS = {
 
 
 def encode_messages(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """``(key, value)``: ``key`` joins ``key_cols`` with ``|``; ``value`` is a JSON
-    object with one field per non-null column."""
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
+    """``(key, value)``: ``key`` is the key column as text (several are joined with
+    ``|``); ``value`` is a JSON object with one field per non-null column."""
+    if len(key_cols) == 1:
+        key = F.col(key_cols[0]).cast("string")
+    else:
+        key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
     value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
     return df.select(key.alias("key"), value.alias("value"))
 
