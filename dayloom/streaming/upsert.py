@@ -57,8 +57,13 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
         merged = merged.dropDuplicates(list(keys))
     staged = new_work_dir(spark, "merge")
     merged.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(part_col, BUCKET).parquet(path)
+    # Range-partition on (day, bucket, key hash): each task writes a contiguous run of
+    # partitions, so files stay few and a large day-bucket spreads over several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.read.parquet(staged) \
+        .repartitionByRange(n, part_col, BUCKET, F.xxhash64(*[F.col(k) for k in keys])) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(part_col, BUCKET).parquet(path)
 
 
 def run_to_end(writer) -> None:
