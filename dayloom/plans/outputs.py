@@ -25,9 +25,12 @@ def store_current(current: DataFrame, path: str) -> None:
 def output_handoff(spark: SparkSession, root: str) -> DataFrame:
     """Current value of every handed-on key per pipeline day, last push winning."""
     path = new_work_dir(spark, "outputs")
-    current = X.current_outputs(_outputs(spark, root))
-    store_current(current, path)
-    store_current(current, path)
+    store_current(X.current_outputs(_outputs(spark, root)), path)
+    return read_current(spark, path)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Stored current values with their declared column order and types."""
     return spark.read.parquet(path).select(
         "dag_id", F.col("dt").cast("date"), "task_id", "key", "value", "pushed_at", "pushes"
     )

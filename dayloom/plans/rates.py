@@ -59,10 +59,8 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 def rates_daily_table(spark: SparkSession, root: str) -> DataFrame:
     """Curated daily exchange rates: the last good rate per day, base and currency."""
     work = new_work_dir(spark, "rates")
-    responses = _responses(spark, root)
-    build_rates_table(spark, responses, f"{work}/curated", f"{work}/quarantine")
-    # A second run over the same responses replaces the same days.
-    return build_rates_table(spark, responses, f"{work}/curated", f"{work}/quarantine")
+    return build_rates_table(spark, _responses(spark, root), f"{work}/curated",
+                             f"{work}/quarantine")
 
 
 def rates_gap_report(spark: SparkSession, root: str) -> DataFrame:
