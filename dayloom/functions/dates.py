@@ -142,3 +142,28 @@ def day_start(d: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end`` with microsecond precision, as a double."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+
+
+def is_weekday(d: ColumnOrName) -> Column:
+    """True from Monday to Friday (of the date in the column, never the wall clock)."""
+    return F.weekday(_col(d)) < 5
+
+
+def weekdays_only(df, col: str):
+    """Rows whose ``col`` falls on Monday to Friday."""
+    return df.where(is_weekday(col))
+
+
+def in_interval(ts: ColumnOrName, start, end) -> Column:
+    """``start <= ts < end``: half-open, so adjacent intervals never share a row.
+
+    Literal bounds are compared with the raw column, so the filter reaches the scan.
+    """
+    s = start if isinstance(start, Column) else ntz(start)
+    e = end if isinstance(end, Column) else ntz(end)
+    return (_col(ts) >= s) & (_col(ts) < e)
+
+
+def slice_interval(df, ts_col: str, start, end):
+    """Rows of ``df`` whose ``ts_col`` lies in ``[start, end)``."""
+    return df.where(in_interval(ts_col, start, end))

@@ -262,3 +262,17 @@ def trigger_rule_readiness(runs: DataFrame, tasks: DataFrame, current: DataFrame
     for name in TRIGGER_RULES:
         chosen = F.when(F.col("trigger_rule") == name, F.col(name)).otherwise(chosen)
     return agg.select("dag_id", "run_id", "task_id", "trigger_rule", chosen.alias("satisfied"))
+
+
+def missing_dates(df: DataFrame, date_col: str, start: _dt.date, end: _dt.date,
+                  latest_only: bool = False) -> DataFrame:
+    """Dates in ``[start, end]`` for which ``df`` has no row at all.
+
+    With ``latest_only`` only the last date of the range is tested, as a pipeline
+    without catch-up would. The calendar is one exploded row; the data side is
+    reduced to its distinct dates before the anti join.
+    """
+    first = end if latest_only else start
+    spine = df.sparkSession.range(1).select(F.explode(date_spine(first, end)).alias(date_col))
+    seen = df.select(date_col).distinct()
+    return spine.join(seen, date_col, "left_anti")

@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.dates import date_spine
 from dayloom.operators import rates as R
+from dayloom.operators.runs import missing_dates
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -80,10 +80,8 @@ def missing_partitions(spark: SparkSession, root: str, start: _dt.date = WINDOW_
 
     With ``latest_only`` only the last date of the range is tested.
     """
-    first = end if latest_only else start
-    spine = spark.range(1).select(F.explode(date_spine(first, end)).alias("dt"))
-    seen = _responses(spark, root).select(F.col("requested_dt").alias("dt")).distinct()
-    return spine.join(seen, "dt", "left_anti")
+    dates = _responses(spark, root).select(F.col("requested_dt").alias("dt"))
+    return missing_dates(dates, "dt", start, end, latest_only)
 
 
 # Reference SQL (DuckDB, tables as views under their names).

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from dayloom.functions.dates import ds
 from dayloom.functions.values import char_length_trailing_trimmed, replace_text as _replace
-from dayloom.functions.values import to_int
+from dayloom.functions.values import add_to_column, to_int
 from dayloom.operators import routing
 from dayloom.operators import tables as TB
 from dayloom.operators.runs import latest_by
@@ -290,7 +290,7 @@ def load_and_publish(spark: SparkSession, batches: DataFrame, table: str, work:
     TB.insert_rows(loaded, table)
     files.export_csv(loaded, f"{work}/export")
     exported = files.read_csv(spark, f"{work}/export", ROSTER)
-    files.export_csv(exported.withColumn("age", F.col("age") + 5), f"{work}/changed")
+    files.export_csv(exported.withColumn("age", add_to_column("age", 5)), f"{work}/changed")
     files.publish_dataset(spark, f"{work}/changed", publish_uri, fmt="csv", schema=ROSTER,
                           read_options=files.CSV_READ_OPTIONS, write_options=files.CSV_OPTIONS)
     if not any(n.startswith("part-") for n in storage.list_names(spark, publish_uri)):

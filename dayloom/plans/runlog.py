@@ -11,6 +11,7 @@ from dayloom.functions import dates as D
 from dayloom.functions.values import normalize_state
 from dayloom.operators import graph, runs, stats
 from dayloom.operators.outputs import lookup_output as _lookup
+from dayloom.operators.sql import run_bound_sql
 from dayloom.sources.catalog import scan_table
 
 WINDOW_START = _dt.date(2025, 1, 1)
@@ -101,8 +102,8 @@ def recent_window_runs(spark: SparkSession, root: str, as_of: _dt.date = WINDOW_
 
 def weekday_controller_runs(spark: SparkSession, root: str) -> DataFrame:
     """Pipeline days a controller fires for: logical dates from Monday to Friday."""
-    days = _log(spark, root).select("dag_id", "dt").distinct()
-    return days.where(F.weekday("dt") < 5).select(
+    days = D.weekdays_only(_log(spark, root).select("dag_id", "dt").distinct(), "dt")
+    return days.select(
         "dag_id", "dt", F.date_format("dt", "EEEE").alias("day_name")
     )
 
@@ -111,8 +112,7 @@ def slice_interval(spark: SparkSession, root: str,
                    start: _dt.datetime = _dt.datetime(2025, 3, 1),
                    end: _dt.datetime = _dt.datetime(2025, 3, 2)) -> DataFrame:
     """Task reports logged in the half-open interval ``[start, end)``."""
-    ts = F.col("logged_at")
-    return _log(spark, root).where((ts >= D.ntz(start)) & (ts < D.ntz(end)))
+    return D.slice_interval(_log(spark, root), "logged_at", start, end)
 
 
 # Reports per task of one pipeline day; values are bound as parameters.
@@ -125,7 +125,7 @@ RUN_SQL = (
 def run_sql(spark: SparkSession, root: str, ds: _dt.date = _dt.date(2025, 2, 14),
             dag: str = "warehouse_hourly_sync") -> DataFrame:
     """Count reports per task for one pipeline day with bound SQL parameters."""
-    return spark.sql(RUN_SQL, args={"ds": ds, "dag": dag}, log=_log(spark, root))
+    return run_bound_sql(spark, RUN_SQL, {"ds": ds, "dag": dag}, log=_log(spark, root))
 
 
 def upstream_task_wait(spark: SparkSession, root: str, upstream_dag: str = "warehouse_hourly_sync",

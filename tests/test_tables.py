@@ -155,3 +155,51 @@ def test_csv_round_trip_keeps_edge_values(spark):
     empty = new_work_dir(spark, "csv-empty")
     files.export_csv(spark.createDataFrame([], schema), empty)
     assert files.read_csv(spark, empty, schema).count() == 0
+
+
+def test_split_then_merge_returns_the_input(spark):
+    from dayloom.operators import routing
+
+    df = spark.createDataFrame([(i, a) for i, a in enumerate([5, 18, 60, 61, None, 30, -1])],
+                               "id int, age int").withColumn("band", routing.route_by_range(F.col("age")))
+    parts = routing.split_by_route(df, "band", [routing.BELOW, routing.MIDDLE, routing.ABOVE,
+                                                routing.INVALID])
+    merged = routing.merge_branches(list(parts.values()))
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in df.collect())
+    ids = [sorted(r.id for r in p.collect()) for p in parts.values()]
+    assert sorted(i for part in ids for i in part) == list(range(7))
+
+
+def test_query_csv_uses_crlf_and_a_header(spark):
+    import glob
+    import os
+
+    path = new_work_dir(spark, "crlf")
+    files.export_query_csv(spark.createDataFrame([(1, "a b"), (2, None)], "n int, s string")
+                           .coalesce(1), path)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    (part,) = glob.glob(os.path.join(local, "part-*.csv"))
+    assert open(part, "rb").read() == b'n,s\r\n1,a b\r\n2,\\N\r\n'
+
+
+def test_interval_slices_do_not_overlap(spark):
+    from dayloom.functions import dates as D
+
+    ts = [dt.datetime(2025, 3, 1, 23, 59, 59, 999999), dt.datetime(2025, 3, 2), dt.datetime(2025, 3, 1)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
+    day1 = D.slice_interval(df, "t", dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)).count()
+    day2 = D.slice_interval(df, "t", dt.datetime(2025, 3, 2), dt.datetime(2025, 3, 3)).count()
+    assert (day1, day2) == (2, 1)
+    weekdays = D.weekdays_only(spark.createDataFrame(
+        [(dt.date(2025, 1, 3),), (dt.date(2025, 1, 4),), (dt.date(2025, 1, 5),), (dt.date(2025, 1, 6),)],
+        "d date"), "d").count()
+    assert weekdays == 2
+
+
+def test_bound_sql_values_never_change_the_query(spark):
+    from dayloom.operators.sql import run_bound_sql
+
+    df = spark.createDataFrame([("a'b",), ("x",)], "name string")
+    sql = "SELECT count(*) AS n FROM {t} WHERE name = :v"
+    assert run_bound_sql(spark, sql, {"v": "a'b"}, t=df).first().n == 1
+    assert run_bound_sql(spark, sql, {"v": "x' OR '1'='1"}, t=df).first().n == 0
