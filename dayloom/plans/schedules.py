@@ -49,10 +49,18 @@ def cron_schedule_spine(spark: SparkSession, root: str, start: _dt.date = WINDOW
                         end: _dt.date = WINDOW_END) -> DataFrame:
     """Logical timestamps of any five-field cron schedule, preset or fixed step
     within the window, with the schedule each came from."""
-    # One parse per pipeline, checkpointed so that both branches below reuse it.
     work_root(spark)
-    registry = C.with_parsed_cron(scan_table(spark, root, "dag_registry"), "schedule", "_cron") \
-        .checkpoint()
+    return expand_schedules(scan_table(spark, root, "dag_registry"), start, end)
+
+
+def expand_schedules(registry: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """``(dag_id, schedule, logical_ts)`` for every pipeline of ``registry``
+    (``dag_id, schedule, start_date, end_date``) within ``[start, end]``.
+
+    Each schedule is parsed once per pipeline and the parse is checkpointed, then
+    expanded per active day with array functions and ``explode``.
+    """
+    registry = C.with_parsed_cron(registry, "schedule", "_cron").checkpoint()
     lo = F.greatest(F.col("start_date"), F.lit(start))
     hi = F.least(F.coalesce(F.col("end_date"), F.lit(end)), F.lit(end))
     parsed = registry.select("dag_id", "schedule", "start_date", "_cron",

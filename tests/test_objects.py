@@ -32,3 +32,21 @@ def test_check_objects_edge_cases(spark):
         5: (False, None, None), 6: (True, None, None), 7: (False, None, None),
         8: (None, None, "no path"),
     }
+
+
+def test_offloaded_values_read_back_byte_for_byte(spark):
+    from dayloom.sources.objects import offload_values
+
+    # Values made up for the test: small, exactly at the limit, over it with
+    # multi-byte text and outer spaces, and NULL.
+    big = "  ü" + "x" * 70_000 + "日本  "
+    rows = [(1, "small"), (2, "y" * 65_536), (3, big), (4, None), (5, big)]
+    df = spark.createDataFrame(rows, "k int, value string")
+    root = new_work_dir(spark, "offload")
+    got = {r.k: (r.value, r.offloaded) for r in offload_values(df, "value", root, 65_536).collect()}
+    assert got[1] == ("small", False)
+    assert got[2] == ("y" * 65_536, False)
+    assert got[4] == (None, False)
+    assert got[3][1] and got[3][0] == got[5][0]
+    back = spark.read.text(got[3][0], wholetext=True).first()[0]
+    assert back == big

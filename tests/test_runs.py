@@ -185,3 +185,22 @@ def test_distinct_objects_estimate_bounds(spark, sf001):
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert est[k] == n if n <= 100 else abs(est[k] - n) <= 0.05 * n
+
+
+def test_slot_waits_match_brute_force(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/task_runs.parquet")
+    got = {(r.pool, r.day): (r.tries, round(r.avg_wait_s, 6), round(r.max_wait_s, 6))
+           for r in stats.slot_waits(log).collect()}
+    pdf = log.toPandas()
+    pdf["st"] = pdf["state"].str.strip().str.lower()
+    want = {}
+    for _, g in pdf.groupby(["dag_id", "run_id", "task_id", "try_number"]):
+        queued = g.loc[g["st"] == "queued", "logged_at"]
+        started = g["start_ts"].dropna()
+        if queued.empty or started.empty or started.min() < queued.min():
+            continue
+        pool = g.sort_values("seq").iloc[-1]["pool"]
+        wait = (started.min() - queued.min()).total_seconds()
+        want.setdefault((pool, queued.min().date()), []).append(wait)
+    want = {k: (len(v), round(sum(v) / len(v), 6), round(max(v), 6)) for k, v in want.items()}
+    assert got == want
