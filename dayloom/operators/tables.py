@@ -148,7 +148,14 @@ def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
-    writer = df.select(*cols).write
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    rows = df.select(*cols)
+    if parts:
+        # Each task writes a contiguous run of partitions: few files per day, and a
+        # large day spreads over several tasks.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(n, *parts, F.xxhash64(*cols))
+    writer = rows.write
     if not overwrite:
         writer.insertInto(table)
         return
