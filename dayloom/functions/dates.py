@@ -117,7 +117,7 @@ def data_interval(t: ColumnOrName, step: Column | None = None) -> tuple[Column,
 
 
 def days_ago(as_of: ColumnOrName | _dt.date, n: int) -> Column:
-    """The date ``n`` days before an explicit reference date (never the wall clock)."""
+    """The date ``n`` days before an explicit as-of date (never the wall clock)."""
     base = F.lit(as_of) if isinstance(as_of, _dt.date) else _col(as_of)
     return F.date_sub(base, n)
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from dayloom.functions.dates import date_spine
 from dayloom.operators.runs import latest_by
 
-# Currencies of the reference payload: the thirteen rates of one day, base included.
-REFERENCE_CURRENCIES = (
+# Currencies of the rate service's usual payload: thirteen rates of one day, the base included.
+PAYLOAD_CURRENCIES = (
     "CAD", "HKD", "ISK", "PHP", "DKK", "GBP", "JPY", "CHF", "EUR", "NZD", "USD", "SGD", "AUD",
 )
 
@@ -135,7 +135,7 @@ def curate_rates(entries: DataFrame) -> DataFrame:
 
 
 def rate_gaps(curated: DataFrame, start: _dt.date, end: _dt.date,
-              currencies=REFERENCE_CURRENCIES, base: str = "USD") -> DataFrame:
+              currencies=PAYLOAD_CURRENCIES, base: str = "USD") -> DataFrame:
     """``(dt, currency)`` pairs in the date range with no curated ``base`` rate."""
     spine = curated.sparkSession.range(1).select(
         F.explode(date_spine(start, end)).alias("dt")

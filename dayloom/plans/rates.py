@@ -64,7 +64,7 @@ def rates_daily_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rates_gap_report(spark: SparkSession, root: str) -> DataFrame:
-    """Days and reference currencies without a curated US-dollar rate."""
+    """Days and usual payload currencies without a curated US-dollar rate."""
     entries, _ = R.split_usable(_responses(spark, root))
     return R.rate_gaps(R.curate_rates(entries), WINDOW_START, WINDOW_END)
 
