@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def task_edges(tasks: DataFrame) -> DataFrame:
-    """``(dag_id, up_task_id, task_id)`` edges, dropping upstream ids that name no
-    task of the pipeline."""
-    nodes = tasks.select("dag_id", F.col("task_id").alias("up_task_id")).distinct()
+def task_edges(tasks: DataFrame, drop_unknown: bool = True) -> DataFrame:
+    """``(dag_id, up_task_id, task_id)`` edges; with ``drop_unknown`` upstream ids
+    that name no task of the pipeline are dropped."""
     raw = tasks.select(
         "dag_id", F.explode("upstream_task_ids").alias("up_task_id"), "task_id"
     ).distinct()
+    if not drop_unknown:
+        return raw
+    nodes = tasks.select("dag_id", F.col("task_id").alias("up_task_id")).distinct()
     return raw.join(nodes, ["dag_id", "up_task_id"], "left_semi")
 
 

@@ -100,13 +100,16 @@ def route_with(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_delta(batch: pd.DataFrame, delta: int, context: dict) -> pd.DataFrame:
-    """User callable: parsed age plus ``delta``, with the run's ``ds``."""
+    """User callable: parsed age plus ``delta``, with the run's ``ds``. A sum outside
+    the 32-bit range of the output column is NULL."""
     parsed = batch["age"].map(
         lambda t: None if t is None or not isinstance(t, str) or not _INT_TEXT.match(t)
         else int(_INT_TEXT.match(t).group(1))
     )
     parsed = parsed.map(lambda n: n if n is not None and -(2**31) <= n < 2**31 else None)
-    age = pd.array([None if n is None else n + delta for n in parsed], dtype="Int64")
+    sums = [None if n is None else n + delta for n in parsed]
+    age = pd.array([s if s is not None and -(2**31) <= s < 2**31 else None for s in sums],
+                   dtype="Int64")
     return pd.DataFrame({"line_id": batch["line_id"], "age": age, "ds": context["ds"]})
 
 

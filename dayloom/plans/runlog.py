@@ -65,7 +65,8 @@ def trigger_rule_readiness(spark: SparkSession, root: str) -> DataFrame:
 def failed_task_impact(spark: SparkSession, root: str) -> DataFrame:
     """Every task downstream of each failed task of each run, with shortest hops."""
     tasks = scan_table(spark, root, "dag_tasks")
-    reach = graph.reachability(graph.task_edges(tasks))
+    # Every listed upstream id is an edge here, even one that names no listed task.
+    reach = graph.reachability(graph.task_edges(tasks, drop_unknown=False))
     return graph.downstream_of_failed(runs.latest_state(_log(spark, root)), reach)
 
 
@@ -405,10 +406,17 @@ TRIGGER_RULE_READINESS_SQL = f"""
     FROM pairs GROUP BY dag_id, run_id, task_id, trigger_rule
 """
 
-_REACH_SQL = """
-    WITH RECURSIVE nodes AS (SELECT DISTINCT dag_id, task_id FROM dag_tasks),
+_EDGES_SQL = """
+    nodes AS (SELECT DISTINCT dag_id, task_id FROM dag_tasks),
     raw AS (SELECT DISTINCT dag_id, unnest(upstream_task_ids) AS src, task_id AS dst FROM dag_tasks),
     edges AS (SELECT r.* FROM raw r JOIN nodes n ON n.dag_id = r.dag_id AND n.task_id = r.src),
+"""
+
+_ALL_EDGES_SQL = """
+    edges AS (SELECT DISTINCT dag_id, unnest(upstream_task_ids) AS src, task_id AS dst FROM dag_tasks),
+"""
+
+_PATHS_SQL = """
     paths(dag_id, src, dst, hops) AS (
         SELECT dag_id, src, dst, 1 FROM edges
         UNION
@@ -417,9 +425,12 @@ _REACH_SQL = """
     SELECT * FROM paths
 """
 
+_REACH_SQL = "WITH RECURSIVE " + _EDGES_SQL + _PATHS_SQL
+_REACH_ALL_SQL = "WITH RECURSIVE " + _ALL_EDGES_SQL + _PATHS_SQL
+
 FAILED_TASK_IMPACT_SQL = f"""
     WITH cur AS ({CURRENT_STATES_SQL}),
-    reach AS (SELECT dag_id, src, dst, min(hops) AS hops FROM ({_REACH_SQL}) GROUP BY 1, 2, 3)
+    reach AS (SELECT dag_id, src, dst, min(hops) AS hops FROM ({_REACH_ALL_SQL}) GROUP BY 1, 2, 3)
     SELECT c.dag_id, c.run_id, c.task_id AS failed_task_id, r.dst AS downstream_task_id,
            CAST(r.hops AS INTEGER) AS hops
     FROM cur c JOIN reach r ON r.dag_id = c.dag_id AND r.src = c.task_id
