@@ -57,3 +57,43 @@ def swap_in(spark: SparkSession, staged: str, dest: str) -> None:
         # The earlier content was moved aside by this call; drop it now that the
         # new content is in place.
         fs.delete(aside, True)
+
+
+def content_bytes(spark: SparkSession, uri: str) -> int:
+    """Total bytes stored under ``uri``."""
+    fs, path = _fs_and_path(spark, uri)
+    return int(fs.getContentSummary(path).getLength())
+
+
+def read_small_text(spark: SparkSession, uri: str) -> str | None:
+    """Content of a small marker file, or None if it does not exist."""
+    fs, path = _fs_and_path(spark, uri)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_small_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Write a small marker file (replacing it)."""
+    fs, path = _fs_and_path(spark, uri)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def move(spark: SparkSession, src: str, dest: str) -> None:
+    """Rename ``src`` to ``dest`` (creating the parent folder), e.g. to land a fully
+    written folder where a file stream will see it at once."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dest)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dest}")

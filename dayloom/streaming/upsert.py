@@ -22,25 +22,49 @@ from dayloom.sources.workspace import new_work_dir
 BUCKET = "key_bucket"
 
 
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 256
+
+
+def _buckets_for(spark: SparkSession, path: str, first_batch: str) -> int:
+    """Hash buckets per day of the table at ``path``.
+
+    Fixed when the table is first written, from the size of that first batch (one
+    bucket per 256 MB, at most 256), and kept in a ``_buckets`` file in the table
+    folder, which Parquet readers skip.
+    """
+    marker = f"{path.rstrip('/')}/_buckets"
+    stored = storage.read_small_text(spark, marker)
+    if stored:
+        return int(stored)
+    n = max(1, min(MAX_BUCKETS, -(-storage.content_bytes(spark, first_batch) // BUCKET_BYTES)))
+    storage.write_small_text(spark, marker, str(n))
+    return n
+
+
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], part_col: str, buckets: int = 8) -> None:
+               order: Sequence[str], part_col: str, buckets: int | None = None) -> None:
     """Merge ``updates`` into the folder at ``path`` partitioned by ``part_col``.
 
     Per key the row with the greatest ``order`` wins, stored or new; with an empty
     ``order`` rows are exact repeats and one copy is kept. ``part_col`` must be a
     function of the key, so every key lives in one partition. Each day is further
     split into ``buckets`` sub-partitions by a hash of the key, so a late row
-    rewrites one bucket of its day, not the whole day.
+    rewrites one bucket of its day, not the whole day; by default the count is
+    sized from the table's first batch.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     staged_updates = new_work_dir(spark, "batch")
-    updates.withColumn(BUCKET, bucket).write.parquet(staged_updates)
-    updates = spark.read.parquet(staged_updates)
+    updates.write.parquet(staged_updates)
+    if buckets is None:
+        buckets = _buckets_for(spark, path, staged_updates)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    updates = spark.read.parquet(staged_updates).withColumn(BUCKET, bucket)
     touched = sorted((r[0], r[1]) for r in updates.select(part_col, BUCKET).distinct().collect())
     if not touched:
         return
     merged = updates
-    if storage.exists(spark, path):
+    exists = storage.exists(spark, path)
+    if exists:
         by_day: dict = {}
         for day, b in touched:
             by_day.setdefault(day, []).append(b)
@@ -55,13 +79,15 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
         merged = latest_by(merged, keys, order, values).select(*updates.columns)
     else:
         merged = merged.dropDuplicates(list(keys))
-    staged = new_work_dir(spark, "merge")
-    merged.write.parquet(staged)
+    if exists:
+        # The table is read above, so the merged rows are staged before it is written.
+        staged = new_work_dir(spark, "merge")
+        merged.write.parquet(staged)
+        merged = spark.read.parquet(staged)
     # Range-partition on (day, bucket, key hash): each task writes a contiguous run of
     # partitions, so files stay few and a large day-bucket spreads over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.read.parquet(staged) \
-        .repartitionByRange(n, part_col, BUCKET, F.xxhash64(*[F.col(k) for k in keys])) \
+    merged.repartitionByRange(n, part_col, BUCKET, F.xxhash64(*[F.col(k) for k in keys])) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(part_col, BUCKET).parquet(path)
 
