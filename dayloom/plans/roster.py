@@ -179,11 +179,13 @@ def create_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applicable_lines(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into applicable ones and a quarantine with a ``reason``."""
+    """Split lines into applicable ones and a quarantine with a ``reason``: a NULL
+    source key, or a name or location longer than the roster's column lengths."""
+    limits = ROSTER_SPEC.max_lengths
     reason = (
         F.when(F.col("src_key").isNull(), "null_key")
-        .when(char_length_trailing_trimmed("name") > 30, "name_too_long")
-        .when(char_length_trailing_trimmed("location") > 100, "location_too_long")
+        .when(char_length_trailing_trimmed("name") > limits["name"], "name_too_long")
+        .when(char_length_trailing_trimmed("location") > limits["location"], "location_too_long")
     )
     tagged = batches.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
@@ -274,14 +276,8 @@ def load_and_publish(spark: SparkSession, batches: DataFrame, table: str, work:
                      publish_uri: str) -> DataFrame:
     """Validate lines, load them with serial ids, export CSV, add five to age,
     publish the changed copy, confirm it landed, and label each row's age band."""
-    reason = (
-        F.when(F.col("src_key").isNull(), "null_key")
-        .when(char_length_trailing_trimmed("name") > 30, "name_too_long")
-        .when(char_length_trailing_trimmed("location") > 100, "location_too_long")
-    )
-    tagged = batches.withColumn("reason", reason)
-    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
-    accepted = tagged.where(F.col("reason").isNull())
+    accepted, quarantine = applicable_lines(batches)
+    quarantine.write.parquet(f"{work}/quarantine")
     start = _max_id(spark.table(table))
     loaded = TB.assign_serial(accepted, "line_id", start).select(
         "id", "src_key", "name", "location", to_int("age").alias("age"),
