@@ -52,7 +52,17 @@ def rate_entries(body: Column) -> dict[str, Column]:
     """Parsed parts of a body: ``is_object`` (the body is one JSON object), ``base``,
     ``rate_date`` and ``entries``, an array of ``struct<currency, rate>``; ``entries``
     is NULL unless the body is one JSON object whose ``rates`` is an object."""
-    v = _parsed(body)
+    return rate_parts(_parsed(body))
+
+
+def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_parsed") -> DataFrame:
+    """Add the body parsed as ``VARIANT`` in its own column, so each body is parsed
+    once however many parts are read from it."""
+    return df.withColumn(out, _parsed(F.col(body)))
+
+
+def rate_parts(v: Column) -> dict[str, Column]:
+    """Parts of an already parsed body; see ``rate_entries``."""
     rates = F.try_variant_get(v, "$.rates", "map<string,variant>")
     date_text = F.try_variant_get(v, "$.date", "string")
     rate_date = F.when(
@@ -83,8 +93,8 @@ def explode_rates(responses: DataFrame) -> DataFrame:
     Columns: fetch_id, requested_dt, base, rate_date, currency, rate. Rates that are
     JSON null or not a number are NULL; numbers round half up to six decimals.
     """
-    p = rate_entries(F.col("body"))
-    return responses.select(
+    p = rate_parts(F.col("_parsed"))
+    return with_parsed_body(responses).select(
         "fetch_id", "requested_dt", p["base"].alias("base"),
         p["rate_date"].alias("rate_date"), F.explode(p["entries"]).alias("_e"),
     ).select("fetch_id", "requested_dt", "base", "rate_date",
@@ -98,9 +108,9 @@ def split_usable(responses: DataFrame, needle: str = "rates") -> tuple[DataFrame
     rates object with at least one entry. Returns ``(entries, quarantine)``, the
     latter with a ``reason`` column (``check_failed`` or ``unparsable``).
     """
-    p = rate_entries(F.col("body"))
-    tagged = responses.select(
-        "*",
+    p = rate_parts(F.col("_parsed"))
+    tagged = with_parsed_body(responses).select(
+        *responses.columns,
         response_passes(F.col("status"), F.col("body"), needle).alias("_passes"),
         p["base"].alias("base"), p["rate_date"].alias("rate_date"),
         p["entries"].alias("_entries"),

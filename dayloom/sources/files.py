@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayloom.operators.rates import rate_entries
+from dayloom.operators.rates import rate_parts, with_parsed_body
 from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
@@ -80,10 +80,10 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
     that are not one JSON object give no row. ``fetch_id`` is taken from the file name with
     ``id_pattern``.
     """
-    raw = spark.read.text(path, wholetext=True).select(
+    raw = with_parsed_body(spark.read.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_name").alias("_file")
-    )
-    p = rate_entries(F.col("value"))
+    ), "value")
+    p = rate_parts(F.col("_parsed"))
     rates = F.map_from_entries(
         F.transform(p["entries"], lambda e: F.struct(e["currency"], e["rate"]))
     )
