@@ -129,9 +129,3 @@ def offload_values(df: DataFrame, value: str, root: str, limit: int) -> DataFram
     moved = oversized.mapInPandas(run, schema).withColumn("offloaded", F.lit(True))
     kept = df.where(~big).withColumn("offloaded", F.lit(False))
     return kept.unionByName(moved)
-
-
-def read_object_text(spark, uri: str) -> str | None:
-    """Read back the value stored at a pointer URI (small helper for checks)."""
-    rows = spark.read.text(uri, wholetext=True).collect()
-    return rows[0][0] if rows else None
