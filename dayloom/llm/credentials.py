@@ -60,14 +60,14 @@ def random_ranges(string: str, limit: float, window: int = WINDOW) -> list[tuple
     counts: Counter[str] = Counter()
     total, found = 0.0, []
     for i, char in enumerate(string):
-        n = counts[char]
-        total += _C_LOG_C[n + 1] - _C_LOG_C[n]
-        counts[char] = n + 1
         if i >= window:
             gone = string[i - window]
             n = counts[gone]
             total += _C_LOG_C[n - 1] - _C_LOG_C[n]
             counts[gone] = n - 1
+        n = counts[char]
+        total += _C_LOG_C[n + 1] - _C_LOG_C[n]
+        counts[char] = n + 1
         if i >= window - 1 and log2(window) - total / window >= limit:
             start = i - window + 1
             if found and start <= found[-1][1]:

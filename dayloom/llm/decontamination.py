@@ -94,8 +94,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
                shingle: int = SHINGLE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``containment``.
 
-    Words are runs of letters and digits in either case, so changed punctuation or line
-    breaks do not hide an item. Null texts, null ids and items under ``shingle`` words
+    Words are runs of letters and digits, A to Z in either case, so changed punctuation or
+    line breaks do not hide an item. Null texts, null ids and items under ``shingle`` words
     match nothing. Items that share an id count as one only if their texts are equal;
     else the longest text stands for the id. Repeated documents give repeated rows.
 
