@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.spans import SPANS, digest_columns
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -103,7 +103,7 @@ def find_secrets(documents: DataFrame, text: str = "text", column: str = "secret
     All rows and other columns stay. A null or empty text has an empty array. Strings
     inside a span of a fixed pattern are not reported again.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
@@ -125,7 +125,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     No row is lost. Texts without secrets, null ones included, stay as they are.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:

@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm import bloom
 from dayloom.llm import words as W
+from dayloom.llm.batches import prepare_workers
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
+from dayloom.sources.workspace import new_work_dir
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -103,7 +105,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
     item is never cut), and each block costs one scan of the documents.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = (
         benchmark.where("item_id is not null and text is not null")
         .groupBy(F.col("item_id").cast("long").alias("item_id"))
@@ -149,5 +151,7 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item; documents without id stay."""
-    leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, documents["doc_id"] == leaked["leaked_id"], "left_anti")
+    spark = documents.sparkSession
+    stored = new_work_dir(spark, "leaks")
+    find_leaks(documents, benchmark).select("doc_id").distinct().write.parquet(stored)
+    return bloom.drop_ids(documents, spark.read.parquet(stored))

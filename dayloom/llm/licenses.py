@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.llm import words as W
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.license_rules import STRENGTH, Rule, rules
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 RESULT = ("struct<n_words: long, detections: array<struct<label: string, first_word: long, "
@@ -82,7 +82,7 @@ def find_licenses(documents: DataFrame, text: str = "text", column: str = "licen
     All rows and other columns stay. A null or empty text has no words or detections.
     Detections of the fixed phrases (``base``) are always kept.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     scanner = Scanner(rules())
 
     @F.arrow_udf(RESULT)

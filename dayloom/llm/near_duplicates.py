@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from dayloom.llm import bloom
 from dayloom.llm import hyperminhash as H
 from dayloom.llm import words as W
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.components import connected
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import new_work_dir, ship_package
+from dayloom.sources.workspace import new_work_dir
 
 #: Two sets with a similarity of 0.8 share none of the bands with a chance of 3 in a
 #: million; sets with a similarity of 0.1 share one with a chance of 4 in 100,000.
@@ -188,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5,
     repeated. A document without id is in a group, but names it only if no other can.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     here = new_work_dir(spark, "near-duplicates")
     sketches(documents, shingle).write.parquet(f"{here}/sketches")
     rows = spark.read.parquet(f"{here}/sketches")

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.numbering import number_within
 from dayloom.llm.pieces import PieceCache
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import new_work_dir, ship_package
+from dayloom.sources.workspace import new_work_dir
 
 CAPACITY = 2048
 END = 0
@@ -149,7 +150,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
     ``capacity`` ids are cut.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 

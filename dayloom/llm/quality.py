@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.llm import words as W
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.boosting import Forest, fit_forest
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
 
 WINDOW = 8
 MAX_LABELS = 20_000
@@ -124,7 +124,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_L
     reruns train on the same ones. Null labels and ids are left out; of several labels
     for one id the lowest counts. Without both classes every document scores alike.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     chosen = (
         labels.where("quality is not null and doc_id is not null")
         .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min("quality").alias("label"))
@@ -159,7 +159,7 @@ def judge(documents: DataFrame, forest: Forest, column: str = "quality",
     All rows and columns stay. A null text counts as one without words, which fails
     the fixed rules. ``kept`` needs a score of at least ``threshold``.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     counts = ", ".join(f"{c}: long" for c in COUNTS)
 
     @F.arrow_udf(f"struct<{counts}, base_failed: boolean, score: double, kept: boolean>")

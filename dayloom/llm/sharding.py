@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.numbering import number_within
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
 
 SHARDS = 40
 
@@ -55,7 +55,7 @@ def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, key: str
     Each shard is written by several tasks, so a large one does not wait for a single
     writer. ``path`` must not exist yet.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     placed = documents.withColumn("shard", shard_of(F.col(key), shards))
     part = F.pmod(F.xxhash64(*documents.columns), F.lit(tasks_per_shard))
     placed.repartition(shards * tasks_per_shard, "shard", part).write.partitionBy(
@@ -68,7 +68,7 @@ def shard_plan(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFr
     The text's size and checksum come along, so a reader can check a written shard. A
     null text has no bytes. Documents without an id share one shard.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     text = F.coalesce("text", F.lit(""))
     rows = scan_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),

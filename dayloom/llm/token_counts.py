@@ -18,9 +18,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.llm.batches import prepare_workers
 from dayloom.llm.pieces import PieceCache
 from dayloom.sources.catalog import scan_table
-from dayloom.sources.workspace import ship_package
 
 #: The split pattern of byte-level vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -100,7 +100,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, text: str = "text",
     piece of a batch is merged once, and its count is reused.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm import bloom
-from dayloom.sources.workspace import ship_package
+from dayloom.llm.batches import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame,
     (column ``url``) holds its URL in any spelling, else allowed. Null URLs and text
     without ``://`` have an empty host and path and are allowed. Repeated rows stay.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url = F.col("url")
     names = listed.select(canonical(url).alias("name")).where("name is not null").distinct()
     filter_ = bloom.build(names.select(F.xxhash64("name")))
