@@ -95,23 +95,24 @@ def sketches(documents: DataFrame, n: int) -> DataFrame:
 def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all members whose sets are similar, directly or by way of others.
 
-    Each member is compared with all that it is not joined to yet. Only elements that
-    several members hold can be shared, so these alone are laid out as bits.
+    Each member is compared with all that it is not joined to yet. Elements are numbered,
+    so one look-up per element tells how many of a member's elements each other one has.
     """
     sizes = np.array([len(s) for s in sets])
-    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shared = count[element] > 1
-    number = np.cumsum(count > 1) - 1
-    bits = np.zeros((len(sets), (int((count > 1).sum()) + 63) // 64 * 64), bool)
-    bits[owner[shared], number[element[shared]]] = True
-    bits = np.packbits(bits, axis=1).view(np.uint64)
+    distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
+    start = np.cumsum(sizes) - sizes
     group, links = np.arange(len(sets)), []
+    own = np.zeros(len(distinct), np.uint8)
     for i in range(len(sets) - 1):
         small, large = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
         other = np.flatnonzero((group != group[i]) & (100 * small >= percent * large))
         other = other[other > i]
-        both = np.bitwise_count(bits[i] & bits[other]).sum(1, dtype=np.int64)
+        if not len(other):
+            continue
+        mine = element[start[i]:start[i] + sizes[i]]
+        own[mine] = 1
+        both = np.add.reduceat(own[element], start, dtype=np.int64)[other]
+        own[mine] = 0
         for j in other[100 * both >= percent * (sizes[i] + sizes[other] - both)]:
             if group[j] != group[i]:
                 links.append((int(keys[i]), int(keys[j])))

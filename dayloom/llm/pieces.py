@@ -16,8 +16,6 @@ import pyarrow as pa
 
 from dayloom.llm.words import Text, range_hash, slices
 
-PIECE_SLICE_BYTES = 1 << 20
-
 #: Bytes that may begin a character other than white space. Left out are lead bytes of
 #: characters beyond ASCII that may be white space.
 _OPENS = np.zeros(256, bool)
@@ -54,7 +52,7 @@ class PieceCache:
     def rows(self, texts: pa.Array) -> Iterator[tuple[Text, list, np.ndarray, np.ndarray]]:
         """Per run of rows: values of the distinct pieces, the index of each piece's
         value in the order of the text, and each row's first piece."""
-        for text in slices(texts, PIECE_SLICE_BYTES):
+        for text in slices(texts):
             start = cuts(text)
             end = np.append(start[1:], len(text.data))
             index, keys = pd.factorize(range_hash(text.prefix_hash(), start, end))

@@ -103,6 +103,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Text]:
         end = min(max(end, row + 1), len(texts))
         yield Text(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()  # workers live on between batches and tasks
 
 
 @dataclass
