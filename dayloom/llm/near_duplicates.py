@@ -150,6 +150,9 @@ def verified_links(documents: DataFrame, members: DataFrame, n: int, percent: in
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(bloom.may_contain(
+                wanted.value, batch.column("doc_id").to_numpy(),
+                batch.column("place").to_numpy())))
             sets = list(shingle_sets(batch.column("text"), n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()),
@@ -163,8 +166,8 @@ def verified_links(documents: DataFrame, members: DataFrame, n: int, percent: in
                     [pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
     wanted = bloom.build(members.select("doc_id"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(
-        bloom.maybe_in(wanted, F.col("doc_id")))
+    texts = documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long")).alias("place"))
     loaded = texts.mapInArrow(load, "doc_id long, own_key long, hashes binary")
     # Documents that share an id but not a text are told apart by their sets' keys.
     pairs = placed.join(
