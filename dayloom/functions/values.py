@@ -26,13 +26,17 @@ def to_int(text: ColumnOrName) -> Column:
 
 
 def is_bad_int(text: ColumnOrName) -> Column:
-    """True when ``text`` is non-null and not a strict integer (see ``to_int``)."""
-    return _col(text).isNotNull() & to_int(text).isNull()
+    """True when ``text`` is non-null and not written as an integer.
+
+    Digits beyond the 32-bit range are an integer too, although ``to_int`` has no value
+    for them.
+    """
+    return _col(text).isNotNull() & ~_col(text).rlike(_STRICT_INT)
 
 
 def normalize_state(state: ColumnOrName) -> Column:
-    """Task state with outer spaces removed and lower-cased (``' Failed'`` -> ``failed``)."""
-    return F.lower(F.trim(_col(state)))
+    """Task state with outer white space removed and lower-cased (``' Failed'`` -> ``failed``)."""
+    return F.lower(F.regexp_replace(_col(state), r"(?U)^\s+|\s+$", ""))
 
 
 def replace_text(c: ColumnOrName, old: str, new: str) -> Column:
@@ -45,8 +49,8 @@ def replace_text(c: ColumnOrName, old: str, new: str) -> Column:
 
 
 def add_to_column(c: ColumnOrName, delta: int) -> Column:
-    """``c + delta``; NULL stays NULL."""
-    return _col(c) + F.lit(delta)
+    """``c + delta``; NULL stays NULL, and a sum beyond the column's type gives NULL."""
+    return F.try_add(_col(c), F.lit(delta))
 
 
 def char_length_trailing_trimmed(c: ColumnOrName) -> Column:

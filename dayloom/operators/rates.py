@@ -45,7 +45,10 @@ def check_responses(responses: DataFrame, needle: str = "rates") -> DataFrame:
 
 
 def _parsed(body: Column) -> Column:
-    return F.when(body.rlike(_ONE_OBJECT), F.try_parse_json(body))
+    # As the only element of a list, a body with more than one document does not pass.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    one = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(body.rlike(_ONE_OBJECT) & one, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def rate_entries(body: Column) -> dict[str, Column]:

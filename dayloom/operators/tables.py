@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from dayloom.functions.dates import ds
 from dayloom.functions.values import char_length_trailing_trimmed, is_bad_int
+from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
 
@@ -214,14 +215,6 @@ def stamp_run(df: DataFrame, logical_date: Column, dag_id: str) -> DataFrame:
     return df.withColumns({"ds": ds(logical_date), "dag_id": F.lit(dag_id)})
 
 
-def _stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new staging folder and return the staged copy."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _clear_partitions(spark: SparkSession, table: str, part_col: str,
                       days: Sequence[_dt.date]) -> None:
     if not days:
@@ -243,13 +236,17 @@ def overwrite_days(spark: SparkSession, rows: DataFrame, table: str, part_col: s
     """Make ``rows`` the whole content of the partitions ``days``.
 
     ``rows`` is staged first; then the partitions it holds are replaced (dynamic
-    overwrite) and the listed days it does not hold are cleared.
+    overwrite) and the listed days it does not hold are cleared. The staged copy is
+    removed after success; after a failure it stays.
     """
-    staged = _stage(rows, "stage")
+    path = new_work_dir(spark, "stage")
+    rows.write.parquet(path)
+    staged = spark.read.parquet(path)
     present = {r[0] for r in staged.select(part_col).distinct().collect()}
     insert_rows(staged, table, overwrite=True)
     _clear_partitions(spark, table, part_col, [d for d in days if d not in present])
     spark.catalog.refreshTable(table)
+    storage.delete_own(spark, path)
 
 
 def delete_where(spark: SparkSession, table: str, cond: Column, part_col: str) -> list[_dt.date]:

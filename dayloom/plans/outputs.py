@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators import outputs as X
+from dayloom.operators.tables import write_day_partitions
 from dayloom.sources import files
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.objects import offload_values
@@ -18,8 +19,7 @@ def _outputs(spark: SparkSession, root: str) -> DataFrame:
 
 def store_current(current: DataFrame, path: str) -> None:
     """Store current values partitioned by ``dt``, replacing only the days present."""
-    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("dt").parquet(path)
+    write_day_partitions(current, path, "dt")
 
 
 def output_handoff(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayloom.operators import rates as R
 from dayloom.operators.runs import missing_dates
+from dayloom.operators.tables import write_day_partitions
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -34,8 +35,7 @@ def write_curated(entries: DataFrame, path: str) -> None:
     """Store curated rates partitioned by ``requested_dt``; only the days present
     are replaced, so a rerun replaces days instead of adding rows."""
     curated = R.curate_rates(entries).drop("fetched_at")
-    curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("requested_dt").parquet(path)
+    write_day_partitions(curated, path, "requested_dt")
 
 
 def build_rates_table(spark: SparkSession, responses: DataFrame, path: str,

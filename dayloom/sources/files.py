@@ -16,8 +16,10 @@ from dayloom.operators.rates import rate_parts, with_parsed_body
 from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
-# Marker written for NULL so that NULL and the empty string stay apart in CSV.
-CSV_NULL = "\\N"
+# NULL is an empty field and the empty string a quoted one. Readers need a marker for
+# NULL that no value can equal; unquoted empty fields are NULL in any case.
+CSV_NULL = ""
+NEVER_WRITTEN = "\u0000null\u0000"
 # Timestamps keep all six fraction digits in text formats.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -41,7 +43,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write comma-delimited CSV with a header per part file.
 
     Values with commas, quotes or line breaks are quoted, quotes doubled; outer
-    spaces are kept; NULL is written as ``\\N`` and the empty string as ``""``.
+    spaces are kept; NULL is written as an empty field and the empty string as ``""``.
     """
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -52,7 +54,7 @@ def export_query_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 # Reading back: a quoted empty field is the empty string, and values may span lines.
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NEVER_WRITTEN, emptyValue="", multiLine="true", mode="FAILFAST")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

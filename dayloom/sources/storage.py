@@ -59,12 +59,6 @@ def swap_in(spark: SparkSession, staged: str, dest: str) -> None:
         fs.delete(aside, True)
 
 
-def content_bytes(spark: SparkSession, uri: str) -> int:
-    """Total bytes stored under ``uri``."""
-    fs, path = _fs_and_path(spark, uri)
-    return int(fs.getContentSummary(path).getLength())
-
-
 def read_small_text(spark: SparkSession, uri: str) -> str | None:
     """Content of a small marker file, or None if it does not exist."""
     fs, path = _fs_and_path(spark, uri)

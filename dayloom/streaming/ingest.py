@@ -60,7 +60,9 @@ def rates_stream_ingest(spark: SparkSession, source: DataFrame, table: str, quar
     """
     def write(batch: DataFrame, epoch: int) -> None:
         entries, rejected = R.split_usable(batch)
-        rejected.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(quarantine)
+        # One folder per batch, so a replayed batch replaces its rows.
+        rejected.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(quarantine)
         merge_into(batch.sparkSession, R.curate_rates(entries), table, list(R.CURATED_KEY),
                    ["fetched_at", "fetch_id"], "requested_dt")
 

@@ -18,10 +18,14 @@ def arrival_matches(expected: DataFrame, landed: DataFrame, lookback_hours: int
     drop join state by event time; the per-row timeout is an extra condition. Each
     awaited object gives its matches, or one row with a NULL ``landed_at`` once both
     watermarks pass its deadline. Event times are cast to ``TIMESTAMP`` for the
-    watermarks, so run with the session time zone set to UTC.
+    watermarks, so run with the session time zone set to UTC. A timeout above
+    ``max_timeout_s`` is an error, since its later landings could not be waited for.
     """
+    timeout = F.when(F.col("timeout_s") > max_timeout_s, F.raise_error(F.concat(
+        F.lit(f"timeout above max_timeout_s={max_timeout_s}: "), F.col("timeout_s"))).cast("int")
+    ).otherwise(F.col("timeout_s")).alias("timeout_s")
     e = expected.select(
-        "expect_id", F.col("uri").alias("e_uri"), "timeout_s",
+        "expect_id", F.col("uri").alias("e_uri"), timeout,
         F.col("expected_at").cast("timestamp").alias("expected_ts"),
     ).withWatermark("expected_ts", delay)
     l = landed.where(F.col("event_type") == "created").select(

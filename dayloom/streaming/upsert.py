@@ -22,48 +22,46 @@ from dayloom.sources.workspace import new_work_dir
 BUCKET = "key_bucket"
 
 
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 256
+BUCKETS = 4
 
 
-def _buckets_for(spark: SparkSession, path: str, first_batch: str) -> int:
+def _buckets_for(spark: SparkSession, path: str, wanted: int) -> int:
     """Hash buckets per day of the table at ``path``.
 
-    Fixed when the table is first written, from the size of that first batch (one
-    bucket per 256 MB, at most 256), and kept in a ``_buckets`` file in the table
-    folder, which Parquet readers skip.
+    Set to ``wanted`` when the table is first written, whatever the size of the batch,
+    and kept in a ``_buckets`` file in the table folder, which Parquet readers skip.
     """
     marker = f"{path.rstrip('/')}/_buckets"
     stored = storage.read_small_text(spark, marker)
     if stored:
         return int(stored)
-    n = max(1, min(MAX_BUCKETS, -(-storage.content_bytes(spark, first_batch) // BUCKET_BYTES)))
-    storage.write_small_text(spark, marker, str(n))
-    return n
+    storage.write_small_text(spark, marker, str(wanted))
+    return wanted
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], part_col: str, buckets: int | None = None) -> None:
+               order: Sequence[str], part_col: str, buckets: int = BUCKETS) -> None:
     """Merge ``updates`` into the folder at ``path`` partitioned by ``part_col``.
 
     Per key the row with the greatest ``order`` wins, stored or new; with an empty
     ``order`` rows are exact repeats and one copy is kept. ``part_col`` must be a
     function of the key, so every key lives in one partition. Each day is further
     split into ``buckets`` sub-partitions by a hash of the key, so a late row
-    rewrites one bucket of its day, not the whole day; by default the count is
-    sized from the table's first batch.
+    rewrites one bucket of its day, not the whole day. The count is fixed when the table
+    is created: choose it by the size that a day is to reach. Staged copies are removed
+    once the batch is merged.
     """
     staged_updates = new_work_dir(spark, "batch")
     updates.write.parquet(staged_updates)
-    if buckets is None:
-        buckets = _buckets_for(spark, path, staged_updates)
+    copies = [staged_updates]
+    exists = storage.exists(spark, path)
+    buckets = _buckets_for(spark, path, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     updates = spark.read.parquet(staged_updates).withColumn(BUCKET, bucket)
     touched = sorted((r[0], r[1]) for r in updates.select(part_col, BUCKET).distinct().collect())
     if not touched:
         return
     merged = updates
-    exists = storage.exists(spark, path)
     if exists:
         by_day: dict = {}
         for day, b in touched:
@@ -84,18 +82,28 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
         staged = new_work_dir(spark, "merge")
         merged.write.parquet(staged)
         merged = spark.read.parquet(staged)
+        copies.append(staged)
     # Range-partition on (day, bucket, key hash): each task writes a contiguous run of
     # partitions, so files stay few and a large day-bucket spreads over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     merged.repartitionByRange(n, part_col, BUCKET, F.xxhash64(*[F.col(k) for k in keys])) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(part_col, BUCKET).parquet(path)
+    for copy in copies:
+        storage.delete_own(spark, copy)
 
 
 def run_to_end(writer) -> None:
     """Start a streaming write with an ``availableNow`` trigger and wait until all
-    input available at start has been processed."""
+    input available at start has been processed.
+
+    Raises an error if rows came later than a watermark allows and were left out.
+    """
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(state.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress
+               for state in progress["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows came later than the watermark; allow a longer delay")

@@ -146,7 +146,7 @@ def test_csv_round_trip_keeps_edge_values(spark):
     schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("s", T.StringType()),
                            T.StructField("ts", T.TimestampNTZType())])
     ts = dt.datetime(2025, 1, 2, 3, 4, 5, 678901)
-    rows = [(i, v, ts if i % 2 else None) for i, v in enumerate(values) if v != "\\N"]
+    rows = [(i, v, ts if i % 2 else None) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, schema).repartition(3)
     path = new_work_dir(spark, "csv")
     files.export_csv(df, path)
@@ -179,7 +179,7 @@ def test_query_csv_uses_crlf_and_a_header(spark):
                            .coalesce(1), path)
     local = path[len("file:"):] if path.startswith("file:") else path
     (part,) = glob.glob(os.path.join(local, "part-*.csv"))
-    assert open(part, "rb").read() == b'n,s\r\n1,a b\r\n2,\\N\r\n'
+    assert open(part, "rb").read() == b'n,s\r\n1,a b\r\n2,\r\n'
 
 
 def test_interval_slices_do_not_overlap(spark):
