@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm.batches import prepare_workers
 from dayloom.llm.numbering import number_within
-from dayloom.llm.pieces import PieceCache
+from dayloom.llm.token_ids import TokenIds
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -122,24 +122,16 @@ def cut_tokens(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, min(first, n)), *((a, a + capacity) for a in range(first, n, capacity))]
 
 
-_caches: dict[int, PieceCache] = {}
+_encoders: dict[int, TokenIds] = {}
 
 
-def _cache(definition) -> PieceCache:
-    """This worker's cache of identifiers for a broadcast vocabulary."""
+def _encoder(definition) -> TokenIds:
+    """This worker's encoder for a broadcast vocabulary; one vocabulary is kept at a time."""
     key = hash(definition.value)
-    if key not in _caches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _caches.clear()
-        _caches[key] = PieceCache(lambda pieces: [
-            np.array(e.ids, "<u4").tobytes()
-            for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
-    return _caches[key]
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = TokenIds(definition.value)
+    return _encoders[key]
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -155,23 +147,18 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
         definition = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cache(definition)
-        end = np.array([END], "<u4").tobytes()
+        encode = _encoder(definition)
         for batch in batches:
-            ids = batch.column("doc_id")
-            for part, values, index, first in cache.rows(batch.column("text")):
-                out = []
-                for i in range(len(first) - 1):
-                    tokens = b"".join(
-                        [values[k] for k in index[first[i]:first[i + 1]].tolist()]) + end
-                    view = memoryview(tokens)
-                    for piece, (a, b) in enumerate(cut_tokens(len(tokens) // 4, capacity)):
-                        out.append((part.first_row + i, piece, a, b - a,
-                                    zlib.crc32(view[4 * a:4 * b])))
-                row, *rest = zip(*out)
+            out = []
+            for row, text in enumerate(batch.column("text")):
+                ids = np.append(encode(text.as_py()), np.uint32(END))
+                for piece, (a, b) in enumerate(cut_tokens(len(ids), capacity)):
+                    out.append((row, piece, a, b - a, zlib.crc32(ids[a:b].astype("<u4"))))
+            if out:
+                row, piece, *rest = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row)), pa.array(rest[0], pa.int32()),
-                     *(pa.array(c, pa.int64()) for c in rest[1:])],
+                    [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
+                     *(pa.array(c, pa.int64()) for c in rest)],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias(

@@ -24,6 +24,7 @@ from dayloom.llm import (
     quality,
     sharding,
     token_counts,
+    token_ids,
     urls,
 )
 from dayloom.llm.boosting import fit_forest
@@ -112,6 +113,22 @@ def test_token_counts_equal_the_library(documents, tokenizer):
     assert rows(counted, "doc_id", "lang_tokens") == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_equal_the_library(vocabulary, tokenizer):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.path.dirname(tokenizer), vocabulary)
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encode = token_ids.TokenIds(file.read())
+    assert (encode.ranked is None) == vocabulary.startswith("word")
+    spaces = "a" + " " * 1_500_000 + "b"  # more than the faster way can split
+    others = ["I'LL it's", "\x1c\x1d\x85\xa0 a", "١٢ 漢字\u3000x", " <|endoftext|> ", spaces]
+    for text in [t or "" for _, t in ODD] + others:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert encode(text).tolist() == want
+
+
 def test_packing_round_trip(documents, tokenizer):
     import zlib
 
