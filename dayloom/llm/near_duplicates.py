@@ -4,8 +4,9 @@
    exact copies cost one row each from here on.
 2. Each class is sketched, and bands of registers are compared: classes with an equal
    band are candidates. Candidates chained together form a family.
-3. Families are compared in blocks of bounded size on their full sets, and the links
-   found give the final groups.
+3. Families are compared in blocks of bounded size. Sketches estimate each similarity;
+   pairs that may reach the limit are verified on their full sets, and the links found
+   give the final groups.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from dayloom.sources.workspace import new_work_dir
 BAND_ROWS = 6
 BANDS = H.BUCKETS // BAND_ROWS
 PERCENT = 80
+#: An estimate this far below the limit rules a pair out: over six standard deviations.
+MARGIN = 0.3
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 4_000_000
 
@@ -95,24 +98,29 @@ def sketches(documents: DataFrame, n: int) -> DataFrame:
 def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all members whose sets are similar, directly or by way of others.
 
-    Each member is compared with all that it is not joined to yet. Elements are numbered,
-    so one look-up per element tells how many of a member's elements each other one has.
+    ``sets`` are sorted and not empty. Each member is compared with all that it is not
+    joined to yet: first by sketch, then exactly. Elements are numbered, so one look-up
+    per element tells how many of a member's elements each other one has.
     """
     sizes = np.array([len(s) for s in sets])
+    sketch = H.registers(np.array([H.smallest(s) for s in sets]))
     distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
-    start = np.cumsum(sizes) - sizes
+    members = np.split(element.astype(np.int32), np.cumsum(sizes)[:-1])
+    del element
     group, links = np.arange(len(sets)), []
     own = np.zeros(len(distinct), np.uint8)
     for i in range(len(sets) - 1):
         small, large = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
         other = np.flatnonzero((group != group[i]) & (100 * small >= percent * large))
         other = other[other > i]
+        likely = H.similarity(sketch[other], sketch[i], sizes[other], sizes[i])
+        other = other[likely >= percent / 100 - MARGIN]
         if not len(other):
             continue
-        mine = element[start[i]:start[i] + sizes[i]]
-        own[mine] = 1
-        both = np.add.reduceat(own[element], start, dtype=np.int64)[other]
-        own[mine] = 0
+        own[members[i]] = 1
+        theirs = own[np.concatenate([members[j] for j in other])]
+        both = np.add.reduceat(theirs, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+        own[members[i]] = 0
         for j in other[100 * both >= percent * (sizes[i] + sizes[other] - both)]:
             if group[j] != group[i]:
                 links.append((int(keys[i]), int(keys[j])))
