@@ -116,6 +116,16 @@ def data_interval(t: ColumnOrName, step: Column | None = None) -> tuple[Column,
     return _col(t), _col(t) + step
 
 
+def anchored_interval(t: ColumnOrName, anchor: ColumnOrName,
+                      step: _dt.timedelta) -> tuple[Column, Column]:
+    """The half-open interval that holds ``t`` on a grid of ``step`` counted from ``anchor``."""
+    micros = step // _dt.timedelta(microseconds=1)
+    past = F.pmod(F.timestamp_diff("MICROSECOND", _col(anchor), _col(t)), F.lit(micros))
+    zero = F.lit(0)
+    start = _col(t) - F.make_dt_interval(zero, zero, zero, past / F.lit(1_000_000).cast("decimal(7,0)"))
+    return start, start + F.lit(step)
+
+
 def days_ago(as_of: ColumnOrName | _dt.date, n: int) -> Column:
     """The date ``n`` days before an explicit as-of date (never the wall clock)."""
     base = F.lit(as_of) if isinstance(as_of, _dt.date) else _col(as_of)
