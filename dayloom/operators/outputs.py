@@ -35,7 +35,11 @@ def lookup_output(consumers: DataFrame, outputs: DataFrame, task_id: str, key: s
     return consumers.join(last, ["dag_id", "dt"], "left").select("dag_id", "dt", "value")
 
 
-def oversized(current: DataFrame, limit: int = VALUE_LIMIT_BYTES) -> DataFrame:
-    """Current values whose UTF-8 length exceeds ``limit`` bytes."""
-    return current.select(*OUTPUT_KEY, utf8_length("value").cast("bigint").alias("bytes")) \
+def oversized(outputs: DataFrame, limit: int = VALUE_LIMIT_BYTES) -> DataFrame:
+    """Current values of ``outputs`` whose UTF-8 length exceeds ``limit`` bytes.
+
+    Values are measured first, so only their lengths are shuffled.
+    """
+    measured = outputs.select(*OUTPUT_KEY, "seq", utf8_length("value").cast("bigint").alias("bytes"))
+    return latest_by(measured, OUTPUT_KEY, ["seq"], ["bytes"]).select(*OUTPUT_KEY, "bytes") \
         .where(F.col("bytes") > limit)

@@ -165,14 +165,18 @@ def sensor_windows(responses: DataFrame, timeout_s: int = 600, needle: str = "ra
 
     The sensor starts at its first fetch and gives up ``timeout_s`` seconds later,
     inclusive. The start is found with one aggregate and joined back on the sensor key.
+    Bodies are tested before the join, so they are not shuffled.
     """
     key = ["requested_dt", "endpoint"]
+    passes = F.col("passes")
+    responses = responses.select(
+        *key, "fetched_at",
+        response_passes(F.col("status"), F.col("body"), needle).alias("passes"))
     starts = responses.groupBy(*key).agg(F.min("fetched_at").alias("started_at"))
     deadline = F.col("started_at") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(timeout_s)
     )
     inside = responses.join(starts, key).where(F.col("fetched_at") <= deadline)
-    passes = response_passes(F.col("status"), F.col("body"), needle)
     return inside.groupBy(*key, "started_at").agg(
         F.count(F.lit(1)).alias("pokes"),
         F.bool_or(passes).alias("ready"),

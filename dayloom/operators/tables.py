@@ -31,7 +31,7 @@ class TableSpec:
     """Declared shape of a stored table.
 
     ``max_lengths`` holds VARCHAR limits in code points (trailing spaces not
-    counted), ``int_text`` names text columns that must hold strict integers, and
+    counted), ``primary_key`` the columns that ``insert_records`` keeps unique, and
     ``partition_by`` the date column the table is partitioned by, if any.
     """
 
@@ -180,6 +180,28 @@ def append_rows(df: DataFrame, table: str, spec: TableSpec, batch: str,
     return report
 
 
+def insert_records(df: DataFrame, table: str, spec: TableSpec,
+                   order: Sequence[str]) -> DataFrame:
+    """Insert rows one after another, in ``order``, under the table's primary key.
+
+    A row is rejected if its key holds a NULL, is stored already or belongs to an earlier
+    row; stored rows are never replaced. ``order`` must tell rows with one key apart.
+    Returns ``df`` with ``stored``. The decisions are written before the table changes,
+    and each key's first row is found by an aggregate, so no key gathers in one task.
+    """
+    spark = df.sparkSession
+    key = list(spec.primary_key)
+    first = df.dropna(subset=key).groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"))
+    free = first.join(spark.table(table).select(*key).distinct(), key, "left_anti")
+    path = new_work_dir(spark, "insert")
+    df.join(free, key, "left").select(
+        *df.columns, F.struct(*order).eqNullSafe(F.col("_first")).alias("stored")
+    ).write.parquet(path)
+    judged = spark.read.parquet(path)
+    insert_rows(judged.where("stored"), table)
+    return judged
+
+
 def assign_serial(df: DataFrame, order_by: str, start: int, id_col: str = "id",
                   partitions: int | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order, distributed.

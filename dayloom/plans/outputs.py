@@ -38,7 +38,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 def oversized_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Current values over the 64 KB limit, which must go through storage."""
-    return X.oversized(X.current_outputs(_outputs(spark, root)))
+    return X.oversized(_outputs(spark, root))
 
 
 def output_offload(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,33 @@ def new_table(spark: SparkSession, label: str, spec: TB.TableSpec) -> str:
     return name
 
 
+def insert_run_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per run, inserted in the order of first reports into a table keyed by
+    day and pipeline; ``stored`` tells which inserts the key accepted."""
+    spec = TB.TableSpec(schema=RUN_RECORD, primary_key=("dt", "dag_id"))
+    runs = _log(spark, root).groupBy("dag_id", "dt", "run_id").agg(F.min("seq").alias("first_seq"))
+    judged = TB.insert_records(runs, new_table(spark, "run-records", spec), spec,
+                               ["first_seq", "run_id"])
+    return judged.select("dag_id", "dt", "run_id", "stored")
+
+
+def catalogue_export(spark: SparkSession, root: str) -> DataFrame:
+    """The pipeline catalogue with run counts, exported as CSV and read back as text.
+
+    NULL and the empty string both come back as the empty string.
+    """
+    runs = _log(spark, root).groupBy("dag_id", "run_id").agg(F.max("dt").alias("dt")).groupBy(
+        F.col("dag_id").alias("_dag")).agg(F.count("run_id").alias("runs"), F.max("dt").alias("last_dt"))
+    registry = scan_table(spark, root, "dag_registry")
+    result = registry.join(runs, F.col("dag_id") == F.col("_dag"), "left").select(
+        "dag_id", "owner", "schedule", "description",
+        F.coalesce("runs", F.lit(0)).alias("runs"), "last_dt")
+    path = new_work_dir(spark, "catalogue-csv")
+    files.export_query_csv(result, path)
+    text = T.StructType([T.StructField(c, T.StringType()) for c in result.columns])
+    return files.read_query_csv(spark, path, text).fillna("")
+
+
 def delete_where(spark: SparkSession, root: str, day: _dt.date = _dt.date(2025, 2, 14),
                  dag: str = "warehouse_hourly_sync") -> DataFrame:
     """The stored task log after deleting one pipeline's rows for one logical date."""
@@ -137,3 +164,18 @@ CATCHUP_BACKFILL_SQL = """
     SELECT dag_id, dt, 'backfill__' || strftime(dt, '%Y-%m-%d') || 'T00:00:00+00:00' AS run_id
     FROM days WHERE (dag_id, dt) NOT IN (SELECT DISTINCT dag_id, dt FROM task_runs)
 """
+
+INSERT_RUN_RECORDS_SQL = """
+    WITH runs AS (SELECT dag_id, dt, run_id, min(seq) AS s FROM task_runs GROUP BY ALL)
+    SELECT dag_id, dt, run_id, dag_id IS NOT NULL AND dt IS NOT NULL AND row_number() OVER (
+        PARTITION BY dag_id, dt ORDER BY s NULLS FIRST, run_id NULLS FIRST) = 1 AS stored
+    FROM runs
+"""
+
+CATALOGUE_EXPORT_SQL = """
+    SELECT coalesce(r.dag_id, '') AS dag_id, coalesce(owner, '') AS owner,
+           coalesce(schedule, '') AS schedule, coalesce(description, '') AS description,
+           CAST(coalesce(runs, 0) AS VARCHAR) AS runs, coalesce(CAST(last_dt AS VARCHAR), '') AS last_dt
+    FROM dag_registry r LEFT JOIN (SELECT dag_id, count(DISTINCT run_id) AS runs, max(dt) AS last_dt
+                                   FROM task_runs GROUP BY dag_id) t ON t.dag_id = r.dag_id
+"""

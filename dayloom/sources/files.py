@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +48,37 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def _csv_field(name: str, alone: bool) -> Column:
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    # A record whose only field is empty would read as a blank line, so it is quoted.
+    needs = text.rlike('[",\\r\\n]') | (F.lit(alone) & (text == ""))
+    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit('""' if alone else ""))
+
+
 def export_query_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """As ``export_csv`` with CRLF line ends, the layout of Python's ``csv.writer``."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("lineSep", "\r\n").csv(path)
+    """Write a query's result as CSV in the layout of Python's ``csv.writer``.
+
+    Records end in CR LF, and fields are quoted only where needed. Every file begins with
+    the column names. NULL and the empty string are both written as an empty field; line
+    breaks inside values stay as they are, which Spark's own CSV writer would change.
+    """
+    spark = df.sparkSession
+    alone = len(df.columns) == 1
+    names = spark.range(1).select(*[F.lit(c).alias(c) for c in df.columns])
+    fields = [_csv_field(c, alone) for c in df.columns]
+    header = names.select(F.concat_ws(",", *fields)).first()[0]
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    record = F.concat_ws(",", *fields)
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\r\n"), record))
+                      .otherwise(record).alias("value"))
+
+    def write(rows: DataFrame, how: str) -> None:
+        rows.write.mode(how).options(lineSep="\r\n", maxRecordsPerFile=0).text(path)
+
+    write(lines, mode)
+    if spark.read.text(path).isEmpty():  # no rows: the column names alone
+        write(spark.createDataFrame([(header,)], "value string"), "append")
 
 
 # Reading back: a quoted empty field is the empty string, and values may span lines.
@@ -62,6 +90,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def read_query_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``export_query_csv``; empty fields are NULL."""
+    # Naming the record end keeps CR LF inside values, which detection would turn into LF.
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, lineSep="\r\n").csv(path)
+
+
 def write_text(df: DataFrame, col: str, path: str) -> None:
     """Write one line per non-null value of ``col``, replacing earlier content."""
     df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")) \

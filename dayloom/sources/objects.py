@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,12 @@ from dayloom.sources.workspace import ship_package
 
 
 def _filesystem(uri: str):
+    """File system and path of a URI whose key is written plainly, not percent-encoded."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    if uri.startswith("/"):
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
 def _list_folder(parent: str) -> tuple[list[tuple[str, bool, int | None]], str | None]:
@@ -45,8 +49,9 @@ def _list_folder(parent: str) -> tuple[list[tuple[str, bool, int | None]], str |
 def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFrame:
     """Check whether an object is stored at ``path`` for every manifest row.
 
-    Returns ``keep`` plus ``exists``, ``size_bytes`` (NULL when absent or a folder)
+    Returns ``keep`` plus ``exists``, ``size_bytes`` (NULL when absent)
     and ``error`` (NULL unless the check itself failed; ``exists`` is NULL then).
+    A folder is not an object.
     Each distinct parent folder is listed once, on the executors, and the manifest
     is joined with the listing, so the number of storage calls grows with the
     number of folders rather than the number of objects.
@@ -80,7 +85,7 @@ def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFra
     listing = parents.mapInPandas(
         run, "_parent string, _path string, _is_file boolean, _size bigint, _error string"
     )
-    found = listing.where(F.col("_path").isNotNull()).select(
+    found = listing.where("_is_file").select(
         "_path", "_size", F.lit(True).alias("_hit")
     )
     failed = listing.where(F.col("_error").isNotNull()).select("_parent", "_error").distinct()

@@ -19,7 +19,8 @@ def work_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
     in local mode, where driver and executors share one machine, a private temporary
-    folder is created when the setting is absent.
+    folder is created when the setting is absent. The result names its file system, so
+    Spark and other readers resolve it alike.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -33,7 +34,9 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toString().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

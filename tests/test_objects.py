@@ -29,11 +29,24 @@ def test_check_objects_edge_cases(spark):
            check_objects(manifest, F.col("p"), ["id"]).collect()}
     assert got == {
         1: (True, 0, None), 2: (True, 0, None), 3: (True, 42, None), 4: (False, None, None),
-        5: (False, None, None), 6: (True, None, None), 7: (False, None, None),
+        5: (False, None, None), 6: (False, None, None), 7: (False, None, None),
         8: (None, None, "no path"),
     }
 
 
+def test_check_objects_takes_uris_with_any_characters(spark):
+    root = new_work_dir(spark, "odd store ü")
+    folder = f"{root}/a b#?%20"
+    os.makedirs(folder[len("file:"):])
+    with open(f"{folder[len('file:'):]}/é 1.csv", "wb") as fh:
+        fh.write(b"abc")
+    manifest = spark.createDataFrame(
+        [(1, f"{folder}/é 1.csv"), (2, f"{folder}/é%201.csv"), (3, folder)], "id int, p string")
+    got = {r.id: (r.exists, r.size_bytes, r.error) for r in
+           check_objects(manifest, F.col("p"), ["id"]).collect()}
+    assert got == {1: (True, 3, None), 2: (False, None, None), 3: (False, None, None)}
+
+
 def test_offloaded_values_read_back_byte_for_byte(spark):
     from dayloom.sources.objects import offload_values
 
@@ -48,5 +61,6 @@ def test_offloaded_values_read_back_byte_for_byte(spark):
     assert got[2] == ("y" * 65_536, False)
     assert got[4] == (None, False)
     assert got[3][1] and got[3][0] == got[5][0]
+    assert got[3][0].startswith("file:")
     back = spark.read.text(got[3][0], wholetext=True).first()[0]
     assert back == big

@@ -178,7 +178,7 @@ def test_query_csv_uses_crlf_and_a_header(spark):
     files.export_query_csv(spark.createDataFrame([(1, "a b"), (2, None)], "n int, s string")
                            .coalesce(1), path)
     local = path[len("file:"):] if path.startswith("file:") else path
-    (part,) = glob.glob(os.path.join(local, "part-*.csv"))
+    (part,) = glob.glob(os.path.join(local, "part-*"))
     assert open(part, "rb").read() == b'n,s\r\n1,a b\r\n2,\r\n'
 
 
