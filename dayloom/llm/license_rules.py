@@ -3,7 +3,8 @@ single spaces.
 
 ``TITLES`` has a label, a pattern for the licence's name, and one for its short
 identifier. Each row makes three rules: an identifier after an SPDX tag, a notice that
-grants or states the licence, and the name alone. ``CLAUSES`` holds passages of licence
+grants or states the licence, and the name alone, with the word "license" before its
+version or at its end. ``CLAUSES`` holds passages of licence
 texts. Earlier rules come before later ones of the same priority.
 """
 
@@ -21,12 +22,12 @@ PHRASES = {
 TITLES = """
 mit-0            | mit no attribution                                          | mit 0
 mit              | (?:the )?(?:mit|expat)(?: x11)?                             | mit
-apache-1.1       | apache(?: software)? version 1 1                            | apache 1 1
+apache-1.1       | apache(?: software)?(?: version)?(?: v)? ?1 1               | apache 1 1
 apache-2         | apache(?: software)?(?: version)?(?: v)? ?2(?: 0)?          | apache 2 0
 agpl-3           | (?:gnu )?(?:affero|agpl)(?: general public)?(?: version)?(?: v)? ?3(?: 0)? | agpl 3 0(?: only| or later)?
 agpl             | gnu affero general public                                   | agpl
 lgpl-2.1         | (?:gnu )?(?:lesser general public|lgpl)(?: version)?(?: v)? ?2 1 | lgpl 2 1(?: only| or later)?
-lgpl-2           | (?:gnu )?library general public(?: version)? 2              | lgpl 2 0(?: only| or later)?
+lgpl-2           | (?:gnu )?library general public(?: version)?(?: v)? ?2(?: 0)? | lgpl 2 0(?: only| or later)?
 lgpl-3           | (?:gnu )?(?:lesser general public|lgpl)(?: version)?(?: v)? ?3(?: 0)? | lgpl 3 0(?: only| or later)?
 lgpl             | (?:gnu )?lesser general public                              | lgpl
 gpl-1            | (?:gnu )?(?:general public|gpl)(?: version)?(?: v)? ?1(?: 0)? | gpl 1 0(?: only| or later)?
@@ -40,28 +41,28 @@ bsd-4            | (?:original bsd|bsd 4 clause|4 clause bsd)                  |
 bsd-0            | (?:zero clause bsd|0bsd|bsd zero clause)                    | 0bsd
 bsd              | bsd(?: style)?                                              | bsd
 isc              | isc                                                         | isc
-mpl-1.1          | mozilla public(?: version)? 1 1                             | mpl 1 1
+mpl-1.1          | mozilla public(?: version)?(?: v)? ?1 1                     | mpl 1 1
 mpl-2            | (?:mozilla public|mpl)(?: version)?(?: v)? ?2(?: 0)?        | mpl 2 0
 epl-1            | eclipse public(?: version)?(?: v)? ?1(?: 0)?                | epl 1 0
 epl-2            | eclipse public(?: version)?(?: v)? ?2(?: 0)?                | epl 2 0
 edl-1            | eclipse distribution(?: version)?(?: v)? ?1(?: 0)?          | edl 1 0
-cddl-1           | common development and distribution(?: version)? 1(?: 0)?   | cddl 1 0
-cddl-1.1         | common development and distribution version 1 1             | cddl 1 1
-cpl-1            | common public(?: version)? 1(?: 0)?                         | cpl 1 0
-cpal-1           | common public attribution(?: version)? 1(?: 0)?             | cpal 1 0
-ipl-1            | ibm public(?: version)? 1(?: 0)?                            | ipl 1 0
-eupl-1.1         | european union public(?: version)? 1 1                      | eupl 1 1
-eupl-1.2         | european union public(?: version)? 1 2                      | eupl 1 2
-artistic-1       | artistic(?: version)? 1(?: 0)?                              | artistic 1 0
-artistic-2       | artistic(?: version)? 2(?: 0)?                              | artistic 2 0
+cddl-1           | common development and distribution(?: version)?(?: v)? ?1(?: 0)? | cddl 1 0
+cddl-1.1         | common development and distribution(?: version)?(?: v)? ?1 1 | cddl 1 1
+cpl-1            | common public(?: version)?(?: v)? ?1(?: 0)?                 | cpl 1 0
+cpal-1           | common public attribution(?: version)?(?: v)? ?1(?: 0)?     | cpal 1 0
+ipl-1            | ibm public(?: version)?(?: v)? ?1(?: 0)?                    | ipl 1 0
+eupl-1.1         | european union public(?: version)?(?: v)? ?1 1              | eupl 1 1
+eupl-1.2         | european union public(?: version)?(?: v)? ?1 2              | eupl 1 2
+artistic-1       | artistic(?: version)?(?: v)? ?1(?: 0)?                      | artistic 1 0
+artistic-2       | artistic(?: version)?(?: v)? ?2(?: 0)?                      | artistic 2 0
 artistic         | artistic                                                    | artistic
 zlib             | (?:zlib|zlib libpng)                                        | zlib
 libpng           | (?:libpng|png reference library)                            | libpng(?: 2 0)?
-boost-1          | boost software(?: version)? 1(?: 0)?                        | bsl 1 0
+boost-1          | boost software(?: version)?(?: v)? ?1(?: 0)?                | bsl 1 0
 unlicense        | the unlicense                                               | unlicense
 wtfpl            | do what the \\S+ you want to public                         | wtfpl
 python-2         | (?:python software foundation|psf)(?: version)?(?: 2)?      | (?:psf 2 0|python 2 0)
-php-3            | php(?: version)? 3(?: 0| 01)?                               | php 3 0[1]?
+php-3            | php(?: version)?(?: v)? ?3(?: 0| 01)?                       | php 3 0[1]?
 ruby             | ruby                                                        | ruby
 perl             | (?:same terms as perl|perl 5)                               | artistic 1 0 perl
 postgresql       | postgresql                                                  | postgresql
@@ -72,10 +73,10 @@ unicode          | unicode(?: data files)?                                     |
 ncsa             | (?:university of illinois ncsa|ncsa) open source            | ncsa
 ms-pl            | microsoft public                                            | ms pl
 ms-rl            | microsoft reciprocal                                        | ms rl
-osl-3            | open software(?: version)? 3(?: 0)?                         | osl 3 0
-afl-3            | academic free(?: version)? 3(?: 0)?                         | afl 3 0
-ecl-2            | educational community(?: version)? 2(?: 0)?                 | ecl 2 0
-qpl-1            | q public(?: version)? 1(?: 0)?                              | qpl 1 0
+osl-3            | open software(?: version)?(?: v)? ?3(?: 0)?                 | osl 3 0
+afl-3            | academic free(?: version)?(?: v)? ?3(?: 0)?                 | afl 3 0
+ecl-2            | educational community(?: version)?(?: v)? ?2(?: 0)?         | ecl 2 0
+qpl-1            | q public(?: version)?(?: v)? ?1(?: 0)?                      | qpl 1 0
 sleepycat        | sleepycat                                                   | sleepycat
 vim              | vim                                                         | vim
 x11              | x11                                                         | x11
@@ -85,7 +86,7 @@ ofl-1.1          | (?:sil )?open font(?: version)?(?: 1 1)?                    |
 odbl-1           | open (?:data commons open )?database(?: version)?(?: v)? ?(?:1(?: 0)?)? | odbl 1 0
 odc-by-1         | open data commons attribution                               | odc by 1 0
 pddl-1           | (?:public domain dedication and|pddl)                       | pddl 1 0
-sspl-1           | server side public(?: version)? ?(?:1(?: 0)?)?              | sspl 1 0
+sspl-1           | server side public(?: version)?(?: v)? ?(?:1(?: 0)?)?       | sspl 1 0
 busl-1.1         | business source(?: version)?(?: 1 1)?                       | busl 1 1
 elastic-2        | elastic(?: version)?(?: 2 0)?                               | elastic 2 0
 polyform         | polyform (?:noncommercial|shield|strict|small business)     | polyform (?:noncommercial|small business) 1 0 0
@@ -138,9 +139,12 @@ no-redistribution | permission | (?:not|never) be (?:reproduced|copied|redistrib
 GRANTS = frozenset(
     "licensed licenced released distributed published provided available free offered covered "
     "governed lizenziert publié veröffentlicht publicado licenciado".split())
-GRANT = (rf"(?:{'|'.join(sorted(GRANTS))}) "
-         r"(?:under|by|unter|sous|bajo) (?:(?:the|a|an|der|la|le|terms|conditions|of|and) )*")
+GRANT = (rf"(?:(?:{'|'.join(sorted(GRANTS))}) (?:under|by|unter|sous|bajo)"
+         r"|subject to (?:the )?(?:terms|conditions|provisions)) "
+         r"(?:(?:the|a|an|der|la|le|terms|conditions|of|and) )*")
 LICENSE_WORDS = frozenset("license licence licensed licenced licenses licences".split())
+#: The word and perhaps the licence's initials, as in "license (CDDL) version 1.0".
+LICENSE = " licen[sc]e(?: [a-z]{2,4}l)?"
 FULL, TAG, NOTICE, NAME = range(4)
 #: How sure a detection is, by its rule's priority.
 STRENGTH = (1.0, 1.0, 0.9, 0.6)
@@ -192,13 +196,22 @@ def rules() -> list[Rule]:
     out += [Rule(label, TAG, (frozenset(["spdx"]), *needed(short)),
                  _compiled(f"spdx licen[sc]e identifier {short}")) for label, _, short in titles]
     version = r"(?: licen[sc]e)?(?: (?:version|v) ?[0-9](?: [0-9])?)?"
-    out += [Rule(label, NOTICE, (GRANTS, *needed(title)), _compiled(GRANT + _late_version(title) + version))
+    out += [Rule(label, NOTICE, (GRANTS | {"subject"}, *needed(title)),
+                 _compiled(GRANT + _late_version(title, f"(?:{LICENSE})?") + version))
+            for label, title, _ in titles]
+    out += [Rule(label, NAME, (LICENSE_WORDS, *needed(title)), _compiled(_name(title)))
             for label, title, _ in titles]
-    out += [Rule(label, NAME, (LICENSE_WORDS, *needed(title)),
-                 _compiled(f"{_late_version(title)} licen[sc]e")) for label, title, _ in titles]
     return out
 
 
-def _late_version(title: str) -> str:
-    """Let the word "license" stand before the version, as in "public license version 3"."""
-    return title.replace("(?: version)?", "(?: licen[sc]e)?(?: version)?", 1)
+def _late_version(title: str, license_word: str) -> str:
+    """Put ``license_word`` before the version, as in "public license version 3"."""
+    return title.replace("(?: version)?", f"{license_word}(?: version)?", 1)
+
+
+def _name(title: str) -> str:
+    """``title`` with the word "license" before its version or after all of it."""
+    last = f"{title}(?: unported)?(?: public)? licen[sc]e"
+    if "(?: version)?" not in title:
+        return last
+    return f"{_late_version(title, LICENSE)}(?: licen[sc]e)?|{last}"

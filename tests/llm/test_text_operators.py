@@ -201,6 +201,47 @@ def test_licences(spark):
     assert base == [("cc-by-nc", 6), ("cc-by-nc", 9)] and found[6].lic.n_words == 12
 
 
+HEADINGS = {
+    "Apache License 2.0": "apache-2", "Apache License\nVersion 2.0, January 2004": "apache-2",
+    "The Apache Software License, Version 1.1": "apache-1.1",
+    "GNU AFFERO GENERAL PUBLIC LICENSE Version 3": "agpl-3",
+    "GNU Lesser General Public License v2.1": "lgpl-2.1",
+    "GNU Library General Public License v2.0": "lgpl-2",
+    "GNU Lesser General Public License, version 3": "lgpl-3",
+    "GNU General Public License, version 1": "gpl-1", "GNU General Public License v2.0": "gpl-2",
+    "GNU General Public License version 3": "gpl-3", "GNU General Public License": "gpl",
+    "GNU GPL version 3 license": "gpl-3", "GNU Free Documentation License 1.3": "gfdl",
+    "Mozilla Public License 1.1": "mpl-1.1", "Mozilla Public License Version 2.0": "mpl-2",
+    "Eclipse Public License - v 1.0": "epl-1", "Eclipse Public License - v 2.0": "epl-2",
+    "Eclipse Distribution License - v 1.0": "edl-1",
+    "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.0": "cddl-1",
+    "Common Development and Distribution License 1.1": "cddl-1.1",
+    "Common Public License Version 1.0": "cpl-1", "IBM Public License Version 1.0": "ipl-1",
+    "Common Public Attribution License Version 1.0": "cpal-1",
+    "European Union Public Licence v. 1.1": "eupl-1.1",
+    "European Union Public Licence v1.2": "eupl-1.2",
+    "Artistic License 1.0": "artistic-1", "The Artistic License 2.0": "artistic-2",
+    "Boost Software License - Version 1.0": "boost-1", "The PHP License, version 3.01": "php-3",
+    "Python Software Foundation License Version 2": "python-2",
+    'Open Software License ("OSL") v. 3.0': "osl-3", 'Academic Free License ("AFL") v. 3.0': "afl-3",
+    "Educational Community License, Version 2.0": "ecl-2", "Q Public License Version 1.0": "qpl-1",
+    "SIL Open Font License Version 1.1": "ofl-1.1", "Open Database License v1.0": "odbl-1",
+    "Server Side Public License VERSION 1": "sspl-1", "Business Source License 1.1": "busl-1.1",
+    "Elastic License 2.0": "elastic-2",
+    "Creative Commons Attribution-ShareAlike 4.0 International Public License": "cc-by-sa",
+    "Creative Commons Attribution 3.0 Unported License": "cc-by",
+}
+
+
+def test_licence_headings_without_a_grant():
+    scanner = licenses.Scanner(licenses.rules())
+    keywords = set(scanner.keywords)
+    assert {h: {d[0] for d in scanner.detections(h.encode(), keywords)} for h in HEADINGS} == {
+        h: {label} for h, label in HEADINGS.items()}
+    notice = b"This file is subject to the terms of the Mozilla Public License, v. 2.0."
+    assert [(d[0], d[3]) for d in scanner.detections(notice, keywords)] == [("mpl-2", 0.9)]
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [(i, prose(n, 50 + i) + f" end{i}") for i, n in enumerate((6, 20, 45, 200))]
     items += [(8, None), (None, "a b c d e f"), (9, "too short")]
