@@ -3,7 +3,9 @@
 Strings made of key characters are searched with a window that moves one character at
 a time and keeps its letter counts, so the Shannon entropy of every window costs one
 removal and one addition. Windows above the limit of their character class become
-spans, unless an allow-list explains the string.
+spans, unless an allow-list explains the string. Parts of a string are judged on their
+own as well, so a name, date or path before a key does not hide it. In links only the host
+and a plain path are public: passwords and the paths of known webhooks are always spans.
 """
 
 from __future__ import annotations
@@ -35,22 +37,46 @@ WINDOW = 20
 CLASSES = [
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9),
     (re.compile(r"[A-Za-z0-9]+"), 3.5),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.6),
+    (re.compile(r"[A-Za-z0-9+/_=%-]+"), 3.6),
 ]
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+#: Key characters; "+", "/" and "=" may be percent-encoded, as in the values of links.
+CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/_=-]|%%(?:2[BFbf]|3[Dd])){%d,}" % WINDOW)
+VALUE = re.compile(r"[^=]+=*")
+PART = re.compile(r"[A-Za-z0-9+]{%d,}" % WINDOW)
+#: Words and numbers before a key, as in "2024-05-01_sample_".
+LABELS = re.compile(r"(?:(?:[0-9]+|[A-Za-z]+)[/_-]+)+")
+MIXED = re.compile(r"(?=.*[a-z])(?=.*[A-Z]).*[0-9]")
+
+#: The host and path of a link, after the user's name and password.
+LINK = re.compile(r"""https?:(?://[^\s/?#"'<>]*@)?([^\s?#"'<>`\\{}|^,;&]*)""", re.I)
+PASSWORD = re.compile(r"""://[^\s/?#:@"'<>]*:([^\s/?#"'<>]+)@""")
+#: Webhooks whose path is the key to them.
+WEBHOOK = re.compile(
+    r"//(?:hooks\.slack(?:-gov)?\.com/(?:services|workflows|triggers)"
+    r"|(?:[a-z]+\.)?discord(?:app)?\.com/api/(?:v[0-9]+/)?webhooks"
+    r"|(?:[a-z0-9-]+\.)?webhook\.office\.com/webhookb2|outlook\.office(?:365)?\.com/webhook"
+    r"|hooks\.zapier\.com/hooks/catch|maker\.ifttt\.com/trigger/[^\s/?#]+(?:/json)?/with/key"
+    r"|hook\.(?:[a-z0-9]+\.)?(?:make|integromat)\.com|api\.telegram\.org(?=/bot[0-9]))"
+    r"""/([^\s?#"'<>()\[\]{},;]+)""", re.I)
+#: What stands for a password or key in instructions.
+STAND_IN = re.compile(
+    r"(?:my|your)?[-_]?(?:pass(?:word|wd)?|pwd|pw|secret|token|key)$|[*.x]+$|[{\[]|\$[{(]|%[s(]|(?-i:\$[A-Z_]+$)"
+    r"|.*(?:example|placeholder|changeme|your[-_]|xxxx|\.\.\.)", re.I)
+
 #: Texts without any of these hold neither a fixed pattern nor a candidate string.
-GATE = r"(?i)password|passwd|secret|token|api_?key|AKIA|[a-z0-9+/_=-]{%d}" % WINDOW
+GATE = (r"(?i)password|passwd|secret|token|api_?key|AKIA|://[^\s/?#]*:[^\s/?#]*@|hook|telegram"
+        r"|(?:[a-z0-9+/_=-]|%%2[bf]|%%3d){%d}" % WINDOW)
 
 #: Strings that look random but are public: identifiers, digests, placeholders, dates.
 ALLOWED = re.compile(
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
     r"|\d{4}-\d\d-\d\d|.*(?:example|sample|placeholder|changeme|your[-_]|xxxx|0123456|abcdef)"
     r"|[0-9_=+/-]+$|[A-Za-z_=+/-]+$", re.I)
-#: Text before a string that says it is public: links, checksums, embedded media.
+#: Text before a string that says it is public: checksums, embedded media.
 ALLOWED_BEFORE = re.compile(
-    r"(?:https?://\S*|\b(?:sha\d*|md5|integrity|checksum|digest|commit|uuid|isbn|doi)\W{0,3}"
+    r"(?:\b(?:sha\d*|md5|integrity|checksum|digest|commit|uuid|isbn|doi)\W{0,3}"
     r"|;base64,)$", re.I)
-BEFORE = 200
+BEFORE = 20
 
 _C_LOG_C = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
 
@@ -77,23 +103,60 @@ def random_ranges(string: str, limit: float, window: int = WINDOW) -> list[tuple
     return [(a, b) for a, b in found]
 
 
+def _key_ranges(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Ranges of ``text`` that look random in its string of key characters from ``start``
+    to ``end``: in the whole string, in each value after a "=", in what follows the labels
+    of an allowed value, and in each part between separators."""
+    found = []
+
+    def judge(a: int, b: int) -> bool:
+        """Whether the string from ``a`` to ``b`` is not on the allow-list."""
+        if b - a < WINDOW or ALLOWED_BEFORE.search(text, max(0, a - BEFORE), a):
+            return True
+        string = text[a:b]
+        if ALLOWED.match(string):
+            return False
+        limit = next(limit for chars, limit in CLASSES if chars.fullmatch(string))
+        found.extend((a + i, a + j) for i, j in random_ranges(string, limit))
+        return True
+
+    if ALLOWED_BEFORE.search(text, max(0, start - BEFORE), start):
+        return []
+    judge(start, end)
+    for value in VALUE.finditer(text, start, end):
+        a, b = value.span()
+        if not judge(a, b) and (labels := LABELS.match(text, a, b)) and MIXED.match(
+                text, labels.end(), b):
+            judge(labels.end(), b)
+    for part in PART.finditer(text, start, end):
+        judge(*part.span())
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """All spans of one text as (kind, start, end, base)."""
     spans = [("assign", *m.span(), True) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", *m.span(), True) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span(), True) for m in HEX.finditer(text)]
-    covered = sorted((a, b) for _, a, b, _ in spans)
+    public: list[tuple[int, int]] = []
+    if "://" in text:
+        public = [m.span(1) for m in LINK.finditer(text)]
+        spans += [(ENTROPY, *m.span(1), False) for pattern in (PASSWORD, WEBHOOK)
+                  for m in pattern.finditer(text) if not STAND_IN.match(m[1])]
+    covered = sorted([(a, b) for _, a, b, _ in spans] + public)
     at, reach = 0, 0
     for m in CANDIDATE.finditer(text):
         while at < len(covered) and covered[at][0] <= m.start():
             reach = max(reach, covered[at][1])
             at += 1
-        if reach >= m.end() or ALLOWED.match(m[0]) or ALLOWED_BEFORE.search(
-                text, max(0, m.start() - BEFORE), m.start()):
-            continue
-        limit = next(limit for chars, limit in CLASSES if chars.fullmatch(m[0]))
-        spans += [(ENTROPY, m.start() + a, m.start() + b, False)
-                  for a, b in random_ranges(m[0], limit)]
+        if reach < m.end():
+            spans += [(ENTROPY, a, b, False) for a, b in _key_ranges(text, *m.span())]
     return spans
 
 

@@ -291,6 +291,41 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1].text is None and masked[5].text == text[5]
 
 
+# Made-up keys, passwords and addresses: text before the secret, the secret, text after it.
+HIDDEN_SECRETS = [
+    ("AUTH=", "9F3A61C07BE2D8459F1C3A7E60B2D84C", " x"),
+    ("AUTH=", "1122334455667788AABBCCDDEE0F1F2F", ""),
+    ("2024-05-01_", "zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c", ""),
+    ("2024-05-01_", "zQ8rT2mX9vL4k/B7nW3pY6sD/1fG5hJ0c", ""),
+    ("sample-key=", "zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c", ""),
+    ("example_", "zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c", "."),
+    ("git clone https://ann:", "hunter2!", "@git.test/team/project.git"),
+    ("postgres://ann:", "p@ss1", "@db.test:5432/sales"),
+    ("https://", "zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c", "@git.test/team"),
+    ("https://files.test/a/b.pdf?expires=1714521600&sig=", "zQ8rT2mX9vL4kB7%2BnW3pY6sD1fG5h%3D", ""),
+    ("https://hooks.slack.com/services/", "T0MADEUP1/B0MADEUP2/zQ8rT2mX9vL4kB7nW3pY6sD1", " x"),
+    ("https://discord.com/api/webhooks/", "123456789012345678/zQ8rT2mX9vL4kB7nW3pY6", ""),
+    ('{"url":"https://a.test/b","k":"', "zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c", '"}'),
+]
+NO_SECRETS = [
+    "https://my-long-host-name-12345.test/2024/zQ8rT2mX9vL4kB7nW3pY6sD1/AUTH-9F3A61C07BE2D845",
+    "https://user:password@host.test/a and https://ann:${PASSWORD}@host.test and http://a.test:80/@b",
+    "https://hooks.slack.com/services/T00000000/B00000000/XXXXXXXXXXXXXXXXXXXXXXXX",
+    "2024-05-01_monthly-report-of-the-team-7", "123e4567-e89b-12d3-a456-426614174000",
+    'integrity="sha384-zQ8rT2mX9vL4kB7nW3pY6sD1fG5hJ0c"', "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+]
+
+
+def test_secrets_behind_names_dates_and_in_links(spark):
+    texts = ["".join(parts) for parts in HIDDEN_SECRETS] + NO_SECRETS
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [t for _, t in sorted(map(tuple, credentials.mask_secrets(table).collect()))]
+    for (before, secret, after), text in zip(HIDDEN_SECRETS, masked):
+        assert "[secret]" in text and not any(
+            secret[i:i + 6] in text for i in range(max(1, len(secret) - 5))), (before, text)
+    assert masked[len(HIDDEN_SECRETS):] == NO_SECRETS
+
+
 def test_window_entropy_equals_a_recount():
     text = "".join(rng.choice(list("abcdef0123456789"), 80)) + "a" * 40
     covered = {i for a, b in credentials.random_ranges(text, 3.0) for i in range(a, b)}
