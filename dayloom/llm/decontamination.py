@@ -40,14 +40,17 @@ def word_runs(text: bytes, n: int) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """Sketches of a block of items, and their word runs for verification."""
+    """Sketches of a block of items, and their word runs for verification.
+
+    Items are numbered by their place in the block, as several may share an id.
+    """
 
     def __init__(self, items: list[tuple[int, str]], n: int, containment: float):
         self.n, self.containment = n, containment
         self.runs: dict[int, set[tuple[bytes, ...]]] = {}
         self.holders: dict[int, list[int]] = defaultdict(list)
         sizes: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
-        ids = [i for i, _ in items]
+        self.ids = [i for i, _ in items]
         for part in W.slices(pa.array([t for _, t in items], pa.large_string())):
             words = W.words_of(part, W.NOT_ALPHANUMERIC, W.LOWER_CASED)
             hashes, at = W.shingles(words, n)
@@ -55,7 +58,7 @@ class ItemIndex:
             for row in range(len(words.first) - 1):
                 own = np.unique(hashes[bounds[row]:bounds[row + 1]])
                 if len(own):
-                    item = ids[part.first_row + row]
+                    item = part.first_row + row
                     self.runs[item] = word_runs(part.row(row), n)
                     sizes[len(own).bit_length()].append((item, own))
         for size, members in sizes.items():
@@ -83,13 +86,13 @@ class ItemIndex:
         return out
 
     def matches(self, text: bytes, items: set[int]) -> Iterator[tuple[int, int, int, float]]:
-        """Items that ``text`` holds: item, shared runs, runs of the item, their ratio."""
+        """Items that ``text`` holds: id, shared runs, runs of the item, their ratio."""
         own = word_runs(text, self.n)
         for item in sorted(items):
             runs = self.runs[item]
             shared = len(runs & own)
             if shared >= self.containment * len(runs) - 1e-9:
-                yield item, shared, len(runs), shared / len(runs)
+                yield self.ids[item], shared, len(runs), shared / len(runs)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
@@ -98,25 +101,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
 
     Words are runs of letters and digits, A to Z in either case, so changed punctuation or
     line breaks do not hide an item. Null texts, null ids and items under ``shingle`` words
-    match nothing. Items that share an id count as one only if their texts are equal;
-    else the longest text stands for the id. Repeated documents give repeated rows.
+    match nothing. Items count as one only if both id and text are equal: a document that
+    holds several texts of an id has a row for each. Repeated documents give repeated rows.
 
     The benchmark goes to the executors in blocks of about ``block_bytes`` of text (an
     item is never cut), and each block costs one scan of the documents.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
-    items = (
-        benchmark.where("item_id is not null and text is not null")
-        .groupBy(F.col("item_id").cast("long").alias("item_id"))
-        .agg(F.max(F.struct(F.length("text").alias("size"), "text")).text.alias("text")))
+    items = benchmark.where("item_id is not null and text is not null").select(
+        F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
     texts = documents.where("text is not null and doc_id is not null").select(
         F.col("doc_id").cast("long"), "text")
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(
             ItemIndex([(r.item_id, r.text) for r in rows], shingle, containment))
 

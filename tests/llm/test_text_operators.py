@@ -267,6 +267,17 @@ def test_benchmark_items_in_long_documents(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_share_an_id(spark):
+    items = [(1, prose(30, 70)), (1, prose(12, 71)), (1, prose(12, 71)), (2, prose(12, 72))]
+    docs = [(i, f"{prose(50, 80 + i)} {text}") for i, (_, text) in enumerate(items)]
+    docs.append((9, f"{items[0][1]} | {items[1][1]}"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (10**7, 100):
+        assert rows(decontamination.find_leaks(table, benchmark, block_bytes=size),
+                    "doc_id", "item_id") == [(0, 1), (1, 1), (2, 1), (3, 2), (9, 1), (9, 1)]
+
+
 # Made-up keys; none of them opens anything.
 SECRET_TEXTS = [
     (1, None), (2, 'é token = "0123456789abcdef0123456789abcdef01234567" x'),
