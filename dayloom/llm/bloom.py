@@ -59,16 +59,3 @@ def maybe_in(filter_: Broadcast, key: Column) -> Column:
         return pa.array(known & found)
 
     return probe.asNondeterministic()(key, F.xxhash64(key))
-
-
-def drop_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``documents`` without those whose ``doc_id`` is in ``ids`` (one long column).
-
-    Only rows that the filter lets through are shuffled and compared with ``ids``, which
-    should be a stored table, as it is read twice. Documents without id stay.
-    """
-    key, = ids.columns
-    maybe = maybe_in(build(ids), F.col("doc_id").cast("long"))
-    checked = documents.where(maybe)
-    return documents.where(~maybe).unionAll(
-        checked.join(ids, checked["doc_id"] == ids[key], "left_anti"))

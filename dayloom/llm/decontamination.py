@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import bloom
 from dayloom.llm import words as W
 from dayloom.llm.batches import prepare_workers
+from dayloom.sources import storage
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -95,6 +96,19 @@ class ItemIndex:
                 yield self.ids[item], shared, len(runs), shared / len(runs)
 
 
+def _item_indexes(items: DataFrame, n: int, containment: float,
+                  block_bytes: int) -> Iterator[Broadcast]:
+    """An index of each block of about ``block_bytes`` of text of ``items``, which have
+    distinct pairs of ``item_id`` and ``text``. There is at least one, if only an empty one."""
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-total // block_bytes) or 1
+    for block in range(blocks):
+        rows = items.where(
+            F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast(
+            ItemIndex([(r.item_id, r.text) for r in rows], n, containment))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
                shingle: int = SHINGLE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``containment``.
@@ -107,20 +121,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
     The benchmark goes to the executors in blocks of about ``block_bytes`` of text (an
     item is never cut), and each block costs one scan of the documents.
     """
-    spark = documents.sparkSession
-    prepare_workers(spark)
+    prepare_workers(documents.sparkSession)
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // block_bytes) or 1
     texts = documents.where("text is not null and doc_id is not null").select(
         F.col("doc_id").cast("long"), "text")
     found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(
-            ItemIndex([(r.item_id, r.text) for r in rows], shingle, containment))
-
+    for index in _item_indexes(items, shingle, containment, block_bytes):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = []
@@ -150,9 +157,41 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
                       scan_table(spark, folder, "benchmark"))
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; documents without id stay."""
+def _holds_item(index: Broadcast, text: str) -> Column:
+    """Boolean column: whether ``text`` holds an item of ``index``; false for null."""
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for part in W.slices(texts):
+            words = W.words_of(part, W.NOT_ALPHANUMERIC, W.LOWER_CASED)
+            for row, items in index.value.candidates(words).items():
+                found[part.first_row + row] = any(
+                    True for _ in index.value.matches(part.row(row), items))
+        return pa.array(found)
+
+    return holds.asNondeterministic()(text)
+
+
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
+               shingle: int = SHINGLE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``documents`` without those that hold a benchmark item; null texts stay.
+
+    Each row is judged by its text alone, so ids may be null or repeated on both sides.
+    With several blocks of items (see ``find_leaks``), what is left after each but the last
+    is stored, so that workers hold one index at a time.
+    """
     spark = documents.sparkSession
-    stored = new_work_dir(spark, "leaks")
-    find_leaks(documents, benchmark).select("doc_id").distinct().write.parquet(stored)
-    return bloom.drop_ids(documents, spark.read.parquet(stored))
+    prepare_workers(spark)
+    items = benchmark.where("text is not null").select(
+        F.lit(None).cast("long").alias("item_id"), "text").distinct()
+    kept, stored = documents, []
+    for number, index in enumerate(_item_indexes(items, shingle, containment, block_bytes)):
+        if number:
+            stored.append(new_work_dir(spark, "decontaminated"))
+            kept.write.parquet(stored[-1])
+            kept = spark.read.schema(documents.schema).parquet(stored[-1])
+            for read in stored[:-1]:
+                storage.delete_own(spark, read)
+            del stored[:-1]
+        kept = kept.where(~_holds_item(index, "text"))
+    return kept

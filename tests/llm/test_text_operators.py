@@ -262,8 +262,12 @@ def test_benchmark_items_in_long_documents(spark):
     for size in (10**7, 300):  # one block, and several
         assert rows(decontamination.find_leaks(table, benchmark, block_bytes=size),
                     "doc_id", "item_id") == want
-    kept = decontamination.drop_leaks(table, benchmark)
-    assert {r.doc_id for r in kept.collect()} == {1, 2, None, 5}
+    clean = (None, long), (4, long)  # without an id, and with that of a document that leaks
+    table = table.unionAll(spark.createDataFrame(clean, table.schema))
+    for size in (10**7, 300):
+        kept = decontamination.drop_leaks(table, benchmark, block_bytes=size)
+        assert Counter(map(tuple, kept.collect())) == Counter(
+            [docs[0], docs[1], docs[6], *clean])
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
