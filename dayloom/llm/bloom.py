@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 512
 BITS_PER_KEY = 12
 PROBES = 7
-MAX_BYTES = 8_000_000
+MAX_BYTES = 32_000_000
 
 
 def build(keys: DataFrame, max_bytes: int = MAX_BYTES) -> Broadcast:
@@ -32,9 +32,9 @@ def build(keys: DataFrame, max_bytes: int = MAX_BYTES) -> Broadcast:
         rows.select(F.pmod(key, F.lit(blocks)).alias("block"), bit.alias("bit"))
         .groupBy((F.col("block") * 8 + F.shiftright("bit", 6)).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")))
-    found = words.toPandas()  # at most max_bytes / 8 rows
+    found = words.toArrow()  # at most max_bytes / 8 rows
     out = np.zeros(blocks * 8, np.uint64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(out)
 
 

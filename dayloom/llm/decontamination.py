@@ -41,59 +41,63 @@ def word_runs(text: bytes, n: int) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """Sketches of a block of items, and their word runs for verification.
+    """Sketches of a block of items, and their texts for verification.
 
-    Items are numbered by their place in the block, as several may share an id.
+    Every worker holds one, so it is made of flat arrays; the word runs of an item are only
+    built while documents are compared with it. Items are numbered by their place in the
+    block, as several may share an id. An item with fewer than ``n`` words is one run.
     """
 
     def __init__(self, items: list[tuple[int, str]], n: int, containment: float):
-        self.n, self.containment = n, containment
-        self.runs: dict[int, set[tuple[bytes, ...]]] = {}
-        self.holders: dict[int, list[int]] = defaultdict(list)
-        sizes: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
-        self.ids = [i for i, _ in items]
+        self.containment = containment
+        self.ids = np.array([i or 0 for i, _ in items], np.int64)
+        self.texts = [t.encode() for _, t in items]
+        self.length = np.zeros(len(items), np.int8)  # words in a run of each item
+        values, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
         for part in W.slices(pa.array([t for _, t in items], pa.large_string())):
             words = W.words_of(part, W.NOT_ALPHANUMERIC, W.LOWER_CASED)
-            hashes, at = W.shingles(words, n)
-            bounds = np.searchsorted(at, words.first)
-            for row in range(len(words.first) - 1):
-                own = np.unique(hashes[bounds[row]:bounds[row + 1]])
-                if len(own):
-                    item = part.first_row + row
-                    self.runs[item] = word_runs(part.row(row), n)
-                    sizes[len(own).bit_length()].append((item, own))
-        for size, members in sizes.items():
-            # An item of this partition has under 2**size runs. A document that holds
-            # enough of them lacks at most this many, so it holds one of the sketch.
-            sketch = int((1 - containment) * 2**size + 1e-9) + 1
-            for item, own in members:
-                for value in own[:sketch].tolist():
-                    self.holders[value].append(item)
-        self.values = np.array(sorted(self.holders), np.uint64)
+            counts = np.minimum(words.counts(), n)
+            self.length[part.first_row:part.first_row + len(counts)] = counts
+            for size in np.unique(counts[counts > 0]):
+                hashes, at = W.shingles(words, size)
+                bounds = np.searchsorted(at, words.first)
+                for row in np.flatnonzero(counts == size):
+                    own = np.unique(hashes[bounds[row]:bounds[row + 1]])
+                    # The partition of items with under 2**bits runs. A document that holds
+                    # enough of them lacks at most this many, so it holds one of the sketch.
+                    bits = len(own).bit_length()
+                    values.append(own[:int((1 - containment) * 2**bits + 1e-9) + 1].copy())
+                    holders.append(np.full(len(values[-1]), part.first_row + row, np.int32))
+        values, holders = np.concatenate(values), np.concatenate(holders)
+        order = np.argsort(values, kind="stable")
+        self.holders = holders[order]
+        self.values, self.start = np.unique(values[order], return_index=True)
+        self.start = np.append(self.start, len(values)).astype(np.int32)
+        self.sizes = np.unique(self.length[self.length > 0]).tolist()
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.values >> np.uint64(64 - _FILTER_BITS)] = True
 
     def candidates(self, words: W.Words) -> dict[int, set[int]]:
         """Per row, the items whose sketch shares a hash with it."""
         out: dict[int, set[int]] = defaultdict(set)
-        hashes, at = W.shingles(words, self.n)
-        maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
-        place = np.searchsorted(self.values, hashes[maybe])
-        place[place == len(self.values)] = 0
-        hit = maybe[self.values[place] == hashes[maybe]] if len(self.values) else []
-        rows = np.searchsorted(words.first, at[hit], "right") - 1
-        for row, value in set(zip(rows.tolist(), hashes[hit].tolist())):
-            out[row].update(self.holders[value])
+        for size in self.sizes:
+            hashes, at = W.shingles(words, size)
+            maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
+            place = np.minimum(np.searchsorted(self.values, hashes[maybe]), len(self.values) - 1)
+            equal = self.values[place] == hashes[maybe]
+            rows = np.searchsorted(words.first, at[maybe[equal]], "right") - 1
+            for row, value in set(zip(rows.tolist(), place[equal].tolist())):
+                out[row].update(self.holders[self.start[value]:self.start[value + 1]].tolist())
         return out
 
     def matches(self, text: bytes, items: set[int]) -> Iterator[tuple[int, int, int, float]]:
         """Items that ``text`` holds: id, shared runs, runs of the item, their ratio."""
-        own = word_runs(text, self.n)
+        own = {size: word_runs(text, size) for size in {int(self.length[i]) for i in items}}
         for item in sorted(items):
-            runs = self.runs[item]
-            shared = len(runs & own)
+            runs = word_runs(self.texts[item], int(self.length[item]))
+            shared = len(runs & own[int(self.length[item])])
             if shared >= self.containment * len(runs) - 1e-9:
-                yield self.ids[item], shared, len(runs), shared / len(runs)
+                yield int(self.ids[item]), shared, len(runs), shared / len(runs)
 
 
 def _item_indexes(items: DataFrame, n: int, containment: float,
@@ -114,8 +118,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
     """Pairs of a document and a benchmark item of which it holds at least ``containment``.
 
     Words are runs of letters and digits, A to Z in either case, so changed punctuation or
-    line breaks do not hide an item. Null texts, null ids and items under ``shingle`` words
-    match nothing. Items count as one only if both id and text are equal: a document that
+    line breaks do not hide an item. An item under ``shingle`` words is held by documents with
+    all its words in a row. Null texts, null ids and items without words match nothing. Items count as one only if both id and text are equal: a document that
     holds several texts of an id has a row for each. Repeated documents give repeated rows.
 
     The benchmark goes to the executors in blocks of about ``block_bytes`` of text (an

@@ -75,8 +75,11 @@ def links_within(members: DataFrame, load: Callable[[DataFrame], DataFrame],
             if found := join_similar(block["root"].to_numpy(), asks, compare(block)):
                 yield pa.RecordBatch.from_arrays([key[list(ends)] for ends in zip(*found)], ["a", "b"])
 
+    # A fixed number of partitions: the rows are small, but comparing them takes time.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def compared(rows: DataFrame) -> DataFrame:
-        return (load(rows).repartition(*PLACE).sortWithinPartitions(*PLACE, "key")
+        return (load(rows).repartition(tasks, *PLACE).sortWithinPartitions(*PLACE, "key")
                 .mapInArrow(link, "a long, b long"))
 
     every = F.sequence(F.lit(0), F.col("blocks") - 1)

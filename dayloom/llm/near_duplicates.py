@@ -4,25 +4,26 @@
    exact copies cost one row each from here on.
 2. Each class is sketched, and bands of registers are compared: classes with an equal
    band are candidates. Candidates chained together form a family.
-3. Families are compared in blocks of bounded size. Sketches estimate each similarity;
-   pairs that may reach the limit are verified on their full sets, and the links found
-   give the final groups.
+3. The members of a family are compared in blocks of bounded size (see ``families``).
+   Sketches estimate each similarity; pairs that may reach the limit are verified on their
+   full sets, and the links found give the final groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.llm import bloom
 from dayloom.llm import hyperminhash as H
 from dayloom.llm import words as W
 from dayloom.llm.batches import prepare_workers
-from dayloom.llm.components import connected
+from dayloom.llm.components import connected, groups_by_smallest_id
+from dayloom.llm.families import Similar, links_within
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -87,107 +88,74 @@ def sketches(documents: DataFrame, n: int) -> DataFrame:
             bands = band_keys(H.registers(np.array(minima))) if minima else np.zeros(0, np.int64)
             ends = np.concatenate([[0], np.cumsum(filled) * BANDS]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                [batch.column("doc_id"), batch.column("place"), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))],
-                ["doc_id", "n_shingles", "key", "bands"])
+                ["doc_id", "place", "n_shingles", "key", "bands"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, key long, bands array<long>")
+    return documents.select(F.col("doc_id").cast("long"), _place().alias("place"), "text").mapInArrow(
+        sketch, "doc_id long, place long, n_shingles long, key long, bands array<long>")
 
 
-def link_block(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all members whose sets are similar, directly or by way of others.
+def by_sets(percent: int) -> Callable[[pa.Table], Similar]:
+    """The test of similarity for members with ``hashes``: by sketch, then exactly.
 
-    ``sets`` are sorted and not empty. Each member is compared with all that it is not
-    joined to yet: first by sketch, then exactly. Elements are numbered, so one look-up
-    per element tells how many of a member's elements each other one has.
+    Elements are numbered, so one look-up per element tells how many of a member's elements
+    each other one has.
     """
-    sizes = np.array([len(s) for s in sets])
-    sketch = H.registers(np.array([H.smallest(s) for s in sets]))
-    distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
-    members = np.split(element.astype(np.int32), np.cumsum(sizes)[:-1])
-    del element
-    group, links = np.arange(len(sets)), []
-    own = np.zeros(len(distinct), np.uint8)
-    for i in range(len(sets) - 1):
-        small, large = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
-        other = np.flatnonzero((group != group[i]) & (100 * small >= percent * large))
-        other = other[other > i]
-        likely = H.similarity(sketch[other], sketch[i], sizes[other], sizes[i])
-        other = other[likely >= percent / 100 - MARGIN]
-        if not len(other):
-            continue
-        own[members[i]] = 1
-        theirs = own[np.concatenate([members[j] for j in other])]
-        both = np.add.reduceat(theirs, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
-        own[members[i]] = 0
-        for j in other[100 * both >= percent * (sizes[i] + sizes[other] - both)]:
-            if group[j] != group[i]:
-                links.append((int(keys[i]), int(keys[j])))
-                group[group == group[j]] = group[i]
-    return links
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Members of each block, from rows that come in the order of blocks."""
-    last, keys, sets = None, [], []
-    for batch in batches:
-        for *block, key, data in zip(*(batch.column(c).to_pylist() for c in (
-                "family", "one", "two", "key", "hashes"))):
-            if block != last and keys:
-                yield np.array(keys), sets
-                keys, sets = [], []
-            last = block
-            keys.append(key)
-            sets.append(np.frombuffer(data, np.uint64))
-    if keys:
-        yield np.array(keys), sets
-
-
-def verified_links(documents: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links between the classes in ``members`` (key, doc_id, n_shingles, family).
-
-    A family is dealt into blocks by hash, and every two of its blocks meet in one task.
+    def compare(block: pa.Table) -> Similar:
+        sets = [np.frombuffer(data, np.uint64) for data in block["hashes"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        sketch = H.registers(np.array([H.smallest(s) for s in sets]))
+        distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
+        members = np.split(element.astype(np.int32), np.cumsum(sizes)[:-1])
+        own = np.zeros(len(distinct), np.uint8)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            others = others[100 * small >= percent * large]
+            likely = H.similarity(sketch[others], sketch[i], sizes[others], sizes[i])
+            others = others[likely >= percent / 100 - MARGIN]
+            if not len(others):
+                return others
+            own[members[i]] = 1
+            theirs = own[np.concatenate([members[j] for j in others])]
+            both = np.add.reduceat(theirs, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            own[members[i]] = 0
+            return others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+
+        return similar
+
+    return compare
+
+
+def stored_sets(documents: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """``own_key`` and ``hashes`` of the documents whose row hash is in ``chosen`` (place).
+
+    A Bloom filter keeps most other texts out of the join. Repeated rows are reduced to one
+    before they are sent, so only one text a class is turned into a set again.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS,
-                               F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy(F.col("family").alias("f")).agg(blocks.alias("blocks"))
-    placed = members.join(sizes, F.col("family") == F.col("f")).select(
-        "family", "key", F.col("doc_id").alias("member_id"), "blocks",
-        F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
+    spark = documents.sparkSession
+    wanted = bloom.build(chosen)
+    texts = documents.select(_place().alias("found"), "text").where(
+        bloom.maybe_in(wanted, F.col("found"))).groupBy("found").agg(F.first("text").alias("text"))
+    texts = texts.join(chosen, F.col("found") == F.col("place")).select("text")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(bloom.may_contain(
-                wanted.value, batch.column("doc_id").to_numpy(),
-                batch.column("place").to_numpy())))
             sets = list(shingle_sets(batch.column("text"), n))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([set_key(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "own_key", "hashes"])
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sets in _blocks(batches):
-            if found := link_block(keys, sets, percent):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
-
-    wanted = bloom.build(members.select("doc_id"))
-    texts = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long")).alias("place"))
-    loaded = texts.mapInArrow(load, "doc_id long, own_key long, hashes binary")
-    # Documents that share an id but not a text are told apart by their sets' keys.
-    pairs = placed.join(
-        loaded, (F.col("member_id") == F.col("doc_id")) & (F.col("key") == F.col("own_key"))
-    ).dropDuplicates(["family", "key"]).withColumn("other", F.explode(F.when(
-        F.col("blocks") == 1, F.array(F.lit(0))
-    ).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))))
-    pairs = pairs.select("family", F.least("block", "other").alias("one"),
-                         F.greatest("block", "other").alias("two"), "key", "hashes")
-    place = ["family", "one", "two"]
-    return pairs.repartition(*place).sortWithinPartitions(*place, "key").mapInArrow(
-        link, "a long, b long")
+                [pa.array([set_key(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["own_key", "hashes"])
+
+    stored = new_work_dir(spark, "sets")
+    texts.mapInArrow(load, "own_key long, hashes binary").write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def _place() -> Column:
+    """A hash of a row's id and text, by which its text can be found again."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5,
@@ -205,8 +173,10 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5,
     here = new_work_dir(spark, "near-duplicates")
     sketches(documents, shingle).write.parquet(f"{here}/sketches")
     rows = spark.read.parquet(f"{here}/sketches")
-    classes = (rows.where("key is not null").groupBy("key")
-               .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
+    (rows.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("place").alias("place"),
+        F.max("n_shingles").alias("weight")).write.parquet(f"{here}/classes"))
+    classes = spark.read.parquet(f"{here}/classes")
 
     # Copies have equal bands, so distinct pairs leave one row per class and band.
     bands = rows.select("key", F.explode("bands").alias("band")).distinct()
@@ -217,19 +187,14 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5,
         "key != leader").select("leader", "key").distinct()
     families = connected(candidates)
     classes.join(families, F.col("key") == F.col("node")).select(
-        "key", "doc_id", "n_shingles", F.col("root").alias("family")
-    ).write.parquet(f"{here}/members")
+        F.col("root").alias("group"), "key", "weight", "place").write.parquet(f"{here}/members")
     members = spark.read.parquet(f"{here}/members")
 
-    groups = connected(verified_links(documents, members, shingle, percent))
-    names = members.join(groups, F.col("key") == F.col("node"))
-    smallest = names.groupBy(F.col("root").alias("r")).agg(F.min("doc_id").alias("first_id"))
-    named = names.join(smallest, F.col("root") == F.col("r")).select(
-        F.col("key").alias("k"), "first_id")
-    classes.join(named, F.col("key") == F.col("k"), "left").select(
-        F.col("key").alias("class"), F.coalesce("first_id", "doc_id").alias("component_id")
-    ).write.parquet(f"{here}/classes")
-    component = spark.read.parquet(f"{here}/classes")
+    sets = stored_sets(documents, members.select("place"), shingle)
+    links = links_within(
+        members, lambda placed: placed.join(sets, F.col("key") == F.col("own_key")).drop("own_key"),
+        by_sets(percent), BLOCK_MEMBERS, BLOCK_SHINGLES)
+    component = groups_by_smallest_id(classes, connected(links))
     grouped = rows.where("key is not null").join(component, F.col("key") == F.col("class")).select(
         "doc_id", "n_shingles", "component_id")
     alone = rows.where("key is null").select(

@@ -25,7 +25,7 @@ from dayloom.sources.catalog import scan_table
 #: The split pattern of byte-level vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: ``\s`` as Unicode defines white space, without the separators 1C to 1F.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LIMIT = 1024
 
 
@@ -42,6 +42,8 @@ class MergeCounter:
 
     def __init__(self, definition: str):
         model = json.loads(definition)
+        if model.get("model", {}).get("merges") is None:
+            raise ValueError("tokens are counted for byte-level vocabularies with merges (type BPE)")
         letters = byte_letters()
         number = {letter: i for i, letter in enumerate(letters)}
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}

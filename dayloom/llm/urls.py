@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm import bloom
 from dayloom.llm.batches import prepare_workers
+from dayloom.sources.workspace import new_work_dir
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -27,8 +28,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 #: Parameters that say where a visitor came from, not which page it is.
 TRACKING = r"^(utm_\w*|ref|source|fbclid|gclid|msclkid|mc_\w*|sessionid|$)(=|$)"
-#: Each listed URL is repeated so often, so that one very common URL is joined by several tasks.
-SALTS = 16
 
 
 def host_of(url: Column) -> Column:
@@ -83,12 +82,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame,
     open_ = rows.where("by_rule is null").withColumn("name", canonical(url))
     open_ = open_.withColumn("maybe", bloom.maybe_in(filter_, F.xxhash64("name")))
 
-    salted = names.select(F.col("name").alias("listed_name"), F.explode(
-        F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("listed_salt"))
-    hits = open_.where("maybe").withColumn(
-        "salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    checked = hits.join(salted, (F.col("name") == F.col("listed_name"))
-                        & (F.col("salt") == F.col("listed_salt")), "left")
+    # Of the list, only URLs that pages have are kept for the join. They lie in a table of
+    # their own, so Spark knows its size, and can split the pages of one very common URL.
+    hits = open_.where("maybe")
+    stored = new_work_dir(pages.sparkSession, "listed-pages")
+    names.join(hits.select("name").distinct(), "name", "left_semi").select(
+        F.col("name").alias("listed_name")).write.parquet(stored)
+    listed_pages = pages.sparkSession.read.parquet(stored)
+    checked = hits.join(listed_pages, F.col("name") == F.col("listed_name"), "left")
 
     def out(df: DataFrame, rule: Column, verdict: Column) -> DataFrame:
         return df.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))

@@ -113,6 +113,11 @@ def test_token_counts_equal_the_library(documents, tokenizer):
     assert rows(counted, "doc_id", "lang_tokens") == sorted(want, key=repr)
 
 
+def test_other_vocabularies_are_refused():
+    with pytest.raises(ValueError, match="merges"):
+        token_counts.MergeCounter('{"model": {"type": "WordLevel", "vocab": {}}}')
+
+
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(vocabulary, tokenizer):
     from tokenizers import Tokenizer
@@ -244,21 +249,27 @@ def test_licence_headings_without_a_grant():
 
 def test_benchmark_items_in_long_documents(spark):
     items = [(i, prose(n, 50 + i) + f" end{i}") for i, n in enumerate((6, 20, 45, 200))]
-    items += [(8, None), (None, "a b c d e f"), (9, "too short")]
+    items += [(8, None), (None, "a b c d e f"), (9, "only three words"), (10, " ?"), (11, "Unique")]
     long = prose(3000, 9)
     loud = re.sub("[a-z]", lambda m: m[0].upper(), items[1][1]).replace(" ", "!\n")
     docs = [(1, long), (2, None), (3, f"{long} {loud} {long}"),
-            (4, items[3][1]), (4, items[3][1]), (None, items[0][1]), (5, items[2][1][:90])]
+            (4, items[3][1]), (4, items[3][1]), (None, items[0][1]), (5, items[2][1][:90]),
+            (6, f"{long} ONLY three\nwords. {long}"), (7, "three words only"), (8, "so unique")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     table = spark.createDataFrame(docs, "doc_id long, text string")
 
-    def runs(text):
-        return decontamination.word_runs(text.encode(), 5)
+    def words(text):
+        return re.findall(r"(?:[0-9a-z]|[^\x00-\x7f])+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+    def holds(text, item):
+        n = min(5, len(words(item)))
+        own, runs = ({tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+                     for w in (words(text), words(item)))
+        return n and len(own & runs) >= 0.8 * len(runs)
 
     want = sorted((d, i) for d, t in docs for i, item in items
-                  if d is not None and i is not None and t and item and runs(item)
-                  and len(runs(t) & runs(item)) >= 0.8 * len(runs(item)))
-    assert (3, 1) in want and (4, 3) in want
+                  if d is not None and i is not None and t and item and holds(t, item))
+    assert {(3, 1), (4, 3), (6, 9), (8, 11)} <= set(want) and (7, 9) not in want
     for size in (10**7, 300):  # one block, and several
         assert rows(decontamination.find_leaks(table, benchmark, block_bytes=size),
                     "doc_id", "item_id") == want
@@ -267,10 +278,20 @@ def test_benchmark_items_in_long_documents(spark):
     for size in (10**7, 300):
         kept = decontamination.drop_leaks(table, benchmark, block_bytes=size)
         assert Counter(map(tuple, kept.collect())) == Counter(
-            [docs[0], docs[1], docs[6], *clean])
+            [docs[0], docs[1], docs[6], docs[8], *clean])
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_the_benchmark_index_stays_small():
+    """A worker holds each index; 2 MB of items may add little more than their text."""
+    words = [f"{w:x}" for w in np.random.default_rng(3).integers(0, 2**31, 230_000)]
+    items = [(i, " ".join(words[i:i + 50])) for i in range(0, len(words), 50)]
+    index = decontamination.ItemIndex(items, 5, 0.8)
+    arrays = (index.ids, index.length, index.values, index.start, index.holders)
+    size = sum(a.nbytes for a in arrays) + sum(map(len, index.texts))
+    assert size < 2 * sum(len(t) for _, t in items)
+
+
 def test_benchmark_items_that_share_an_id(spark):
     items = [(1, prose(30, 70)), (1, prose(12, 71)), (1, prose(12, 71)), (2, prose(12, 72))]
     docs = [(i, f"{prose(50, 80 + i)} {text}") for i, (_, text) in enumerate(items)]
@@ -452,6 +473,9 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
                 own[k] = f"new{k}"
             texts.append((1000 + 100 * group + copy, " ".join(own)))
     texts += texts[-3:]
+    copy = texts[-1][1].split()
+    copy[50] = "changed"
+    texts += [(None, " ".join(copy)), (None, " ".join(copy))]  # reached only through its text
 
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
