@@ -9,6 +9,8 @@ very often therefore costs one row, not one row per upload and sensor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +66,17 @@ def deadline(expected_at: Column, timeout_s: Column) -> Column:
     return expected_at + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), timeout_s)
 
 
-def arrived_within(expected: DataFrame, landed: DataFrame) -> DataFrame:
+def arrived_within(expected: DataFrame, landed: DataFrame,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Per awaited object: the earliest created landing of its exact URI at or
-    before ``expected_at + timeout_s`` (no lower bound), and whether there is one."""
+    before ``expected_at + timeout_s`` (no lower bound), and whether there is one.
+    Columns of ``expected`` named in ``keep`` are returned too."""
     span = landing_span(landed)
     d = deadline(F.col("expected_at"), F.col("timeout_s"))
     j = expected.join(span, "uri", "left")
     arrived_at = F.when(F.col("first_landed") <= d, F.col("first_landed"))
     return j.select(
-        "expect_id", arrived_at.alias("arrived_at"), arrived_at.isNotNull().alias("arrived")
+        "expect_id", *keep, arrived_at.alias("arrived_at"), arrived_at.isNotNull().alias("arrived")
     )
 
 

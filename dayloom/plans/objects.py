@@ -4,8 +4,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.operators import objects as O
+from dayloom.operators.gates import all_passed
+from dayloom.operators.rates import sensor_windows
+from dayloom.plans.rates import RATES_SENSOR_CHECK_SQL
 from dayloom.sources.catalog import scan_table
 
 
@@ -31,6 +35,25 @@ def input_readiness_report(spark: SparkSession, root: str) -> DataFrame:
                               scan_table(spark, root, "landed_objects"))
 
 
+def gated_start_times(spark: SparkSession, root: str) -> DataFrame:
+    """Whether all sensors of each pipeline day passed, and when its next step could start.
+
+    Every awaited object is a check. Pipelines with a task ``wait_for_api`` have one more,
+    on the day's exchange rates, which a day without responses fails.
+    """
+    day = ["dag_id", "dt"]
+    arrivals = O.arrived_within(scan_table(spark, root, "expected_objects"),
+                                scan_table(spark, root, "landed_objects"), [*day, "expected_at"])
+    files = arrivals.select(*day, F.when(
+        F.col("arrived"), F.greatest("expected_at", "arrived_at")).alias("passed_at"))
+    ready = sensor_windows(scan_table(spark, root, "rate_responses")).where("ready").groupBy(
+        F.col("requested_dt").alias("dt")).agg(F.min("ready_at").alias("passed_at"))
+    waits = scan_table(spark, root, "dag_tasks").where("task_id = 'wait_for_api'")
+    rates = files.select(*day).distinct().join(waits, "dag_id", "left_semi").join(
+        ready, "dt", "left").select(*day, "passed_at")
+    return all_passed(files.unionAll(rates), day)
+
+
 def distinct_objects_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct objects landed per bucket and day."""
     return O.distinct_objects_estimate(scan_table(spark, root, "landed_objects"))
@@ -83,3 +106,17 @@ INPUT_READINESS_REPORT_SQL = f"""
            CAST(count_if(NOT coalesce(ready, FALSE) AND NOT coalesce(after, FALSE)) AS BIGINT) AS missing
     FROM per GROUP BY dag_id, dt
 """
+
+GATED_START_TIMES_SQL = f"""
+    WITH arrived AS ({ARRIVED_WITHIN_SQL}), ready AS ({RATES_SENSOR_CHECK_SQL}),
+    checks AS (
+        SELECT dag_id, dt, CASE WHEN arrived THEN greatest(expected_at, arrived_at) END AS ok_at
+        FROM expected_objects JOIN arrived USING (expect_id)
+        UNION ALL
+        SELECT d.dag_id, d.dt, (SELECT min(ready_at) FROM ready WHERE ready AND requested_dt = d.dt)
+        FROM (SELECT DISTINCT dag_id, dt FROM expected_objects) d
+        WHERE d.dag_id IN (SELECT dag_id FROM dag_tasks WHERE task_id = 'wait_for_api'))
+    SELECT dag_id, dt, count(*) AS checks, count(ok_at) AS passed, count(ok_at) = count(*) AS go,
+           CASE WHEN count(ok_at) = count(*) THEN max(ok_at) END AS start_at
+    FROM checks GROUP BY dag_id, dt
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.functions import dates as D
 from dayloom.functions.values import normalize_state
 from dayloom.operators import graph, runs, stats
+from dayloom.operators.critical_path import critical_paths
 from dayloom.operators.outputs import lookup_output as _lookup
 from dayloom.operators.sql import run_bound_sql
 from dayloom.sources.catalog import scan_table
@@ -75,6 +76,11 @@ def task_depth_levels(spark: SparkSession, root: str) -> DataFrame:
     return graph.depth_levels(scan_table(spark, root, "dag_tasks"))
 
 
+def run_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of dependent tasks with the largest total run time, for each run."""
+    return critical_paths(_log(spark, root), scan_table(spark, root, "dag_tasks"))
+
+
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
     """First start, last finish and wall-clock span of each run."""
     return runs.run_durations(_log(spark, root))
