@@ -69,6 +69,12 @@ def logical_ts_from_run_id(run_id: ColumnOrName) -> Column:
     return local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_s)
 
 
+def run_day(run_id: ColumnOrName) -> Column:
+    """The logical day in a run id as text, ``none`` if it has none. As it follows from the
+    run id alone, it can partition tables whose key holds the run id."""
+    return F.coalesce(F.to_date(logical_ts_from_run_id(run_id)).cast("string"), F.lit("none"))
+
+
 def schedule_step(schedule: ColumnOrName) -> Column:
     """Step between runs: one hour for ``@hourly`` schedules, one day otherwise."""
     return F.when(_col(schedule) == "@hourly", one_hour()).otherwise(one_day())

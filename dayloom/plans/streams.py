@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dayloom.operators import rates as R
 from dayloom.sources.catalog import LANDED_OBJECTS, RATE_RESPONSES, TASK_RUNS, stream_source
 from dayloom.sources.workspace import new_work_dir
-from dayloom.streaming import ingest, messages
+from dayloom.streaming import alerts, ingest, messages
 from dayloom.streaming.upsert import run_to_end
 
 LANDED_COLUMNS = [f.name for f in LANDED_OBJECTS.fields]
@@ -46,6 +46,14 @@ def run_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return track_states(spark, src, f"{work}/table", f"{work}/checkpoint")
 
 
+def alert_failures(spark: SparkSession, source: str, owners: DataFrame, table: str,
+                   checkpoint: str) -> DataFrame:
+    """Stream task reports under ``source`` into the table of alerts; returns the table."""
+    stream = ingest.read_stream(spark, source, TASK_RUNS)
+    alerts.failure_alert_stream(spark, stream, owners, table, checkpoint)
+    return spark.read.schema(alerts.ALERTS).parquet(table).select(*alerts.KEY, "owner")
+
+
 def curate_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Stream responses under ``source`` into the curated rates table in ``work``."""
     stream = ingest.read_stream(spark, source, RATE_RESPONSES)
@@ -102,3 +110,10 @@ RUN_STATE_STREAM_SQL = """
     FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY seq DESC) AS rn
           FROM task_runs WHERE state IS NOT NULL) WHERE rn = 1
 """
+
+FAILURE_ALERT_STREAM_SQL = """
+    SELECT DISTINCT t.dag_id, run_id, task_id, try_number,
+           CASE lower(trim(state)) WHEN 'failed' THEN 'failure' ELSE 'retry' END AS kind, owner
+    FROM task_runs t LEFT JOIN dag_registry r ON r.dag_id = t.dag_id
+    WHERE lower(trim(state)) IN ('failed', 'up_for_retry')
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayloom.functions.dates import run_day
 from dayloom.operators import rates as R
 from dayloom.operators.runs import INSTANCE, latest_state
 from dayloom.streaming.upsert import merge_into, run_to_end
@@ -42,10 +43,12 @@ def run_state_stream(spark: SparkSession, source: DataFrame, table: str, checkpo
     """Keep each task instance's current state in ``table`` as reports stream in.
 
     A late report with a smaller ``seq`` never replaces a newer one. The table is
-    partitioned by logical date, so a late report rewrites only its own day.
+    partitioned by the day in the run id, so a late report rewrites only that day, and an
+    instance keeps one row even if its reports name different dates.
     """
     def write(batch: DataFrame, _: int) -> None:
-        merge_into(batch.sparkSession, latest_state(batch), table, list(INSTANCE), ["seq"], "dt")
+        states = latest_state(batch).withColumn("run_day", run_day("run_id"))
+        merge_into(batch.sparkSession, states, table, list(INSTANCE), ["seq"], "run_day")
 
     run_to_end(source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 

@@ -1,51 +1,91 @@
-"""Stream-stream join of awaited objects with storage landings."""
+"""Streams of awaited objects and of landings brought together, each object with its own
+deadline."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dayloom.functions.values import object_uri
+from dayloom.sources.workspace import ship_package
+
+NEVER = np.iinfo(np.int64).max
+OUTCOME = "expect_id long, arrived_us long"
+STATE = "waiting binary, landed binary"
+_WAITING = np.dtype([("id", "i8"), ("first", "i8"), ("last", "i8")])
+
+
+def decide(waiting: np.ndarray, landed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each awaited object, its earliest qualifying landing and when that is certain.
+
+    Times are in microseconds; ``landed`` is sorted. A landing is the earliest for certain
+    once event time has passed it, and so is a timeout once it has passed the deadline.
+    """
+    place = np.searchsorted(landed, waiting["first"])
+    found = np.append(landed, NEVER)[place]
+    found = np.where(found <= waiting["last"], found, NEVER)
+    return found, np.minimum(found, waiting["last"])
 
 
-def arrival_matches(expected: DataFrame, landed: DataFrame, lookback_hours: int = 24,
-                    max_timeout_s: int = 21_600, delay: str = "1 hour") -> DataFrame:
-    """Left outer stream-stream join of awaited objects and created landings.
+def arrival_outcomes(expected: DataFrame, landed: DataFrame, lookback_hours: int = 24,
+                     delay: str = "1 hour") -> DataFrame:
+    """Per awaited object one row, its ``arrived_at`` or that it ``timed_out``.
 
-    A landing qualifies when its URI equals the awaited one and
-    ``expected_at - lookback <= landed_at <= expected_at + timeout_s``. The constant
-    bounds (``lookback_hours`` and the largest timeout ``max_timeout_s``) let Spark
-    drop join state by event time; the per-row timeout is an extra condition. Each
-    awaited object gives its matches, or one row with a NULL ``landed_at`` once both
-    watermarks pass its deadline. Event times are cast to ``TIMESTAMP`` for the
-    watermarks, so run with the session time zone set to UTC. A timeout above
-    ``max_timeout_s`` is an error, since its later landings could not be waited for.
+    A landing qualifies when its URI equals the awaited one and ``expected_at - lookback <=
+    landed_at <= expected_at + timeout_s``. Event-time timers hold for each URI: a row comes
+    as soon as event time, which trails the newest rows by ``delay``, has passed the landing
+    or the object's own deadline. Landings are dropped once no object can ask for them.
+    Run with the session time zone set to UTC.
     """
-    timeout = F.when(F.col("timeout_s") > max_timeout_s, F.raise_error(F.concat(
-        F.lit(f"timeout above max_timeout_s={max_timeout_s}: "), F.col("timeout_s"))).cast("int")
-    ).otherwise(F.col("timeout_s")).alias("timeout_s")
-    e = expected.select(
-        "expect_id", F.col("uri").alias("e_uri"), timeout,
-        F.col("expected_at").cast("timestamp").alias("expected_ts"),
-    ).withWatermark("expected_ts", delay)
-    l = landed.where(F.col("event_type") == "created").select(
-        object_uri("store", "bucket", "object_key").alias("l_uri"),
-        F.col("landed_at").cast("timestamp").alias("landed_ts"),
-    ).withWatermark("landed_ts", delay)
-    cond = (
-        (F.col("e_uri") == F.col("l_uri"))
-        & (F.col("landed_ts") >= F.col("expected_ts") - F.expr(f"INTERVAL {lookback_hours} HOURS"))
-        & (F.col("landed_ts") <= F.col("expected_ts") + F.expr(f"INTERVAL {max_timeout_s} SECONDS"))
-        & (F.col("landed_ts") <= F.col("expected_ts")
-           + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("timeout_s")))
-    )
-    return e.join(l, cond, "leftOuter").select(
-        "expect_id", F.col("landed_ts").cast("timestamp_ntz").alias("landed_at")
-    )
-
-
-def first_arrivals(matches: DataFrame) -> DataFrame:
-    """Per awaited object: earliest qualifying landing, or timed out."""
-    return matches.groupBy("expect_id").agg(F.min("landed_at").alias("arrived_at")).select(
-        "expect_id", "arrived_at", F.col("arrived_at").isNull().alias("timed_out")
-    )
+    ship_package(expected.sparkSession)
+    lookback = lookback_hours * 3_600_000_000
+    at = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
+    unused = F.lit(0).cast("long")
+    awaited = expected.select(
+        "uri", F.col("expected_at").cast("timestamp").alias("at"), F.col("expect_id").alias("id"),
+        (at("expected_at") - lookback).alias("first"),
+        (at("expected_at") + F.col("timeout_s").cast("long") * 1_000_000).alias("last"),
+        F.lit(True).alias("asks")).withWatermark("at", delay)
+    created = landed.where("event_type = 'created' and landed_at is not null").select(
+        object_uri("store", "bucket", "object_key").alias("uri"),
+        F.col("landed_at").cast("timestamp").alias("at"), unused.alias("id"),
+        at("landed_at").alias("first"), unused.alias("last"), F.lit(False).alias("asks")).withWatermark("at", delay)
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = state.get if state.exists else (b"", b"")
+        waiting, landed = np.frombuffer(held[0], _WAITING), np.frombuffer(held[1], np.int64)
+        for rows in batches:
+            asks = rows["asks"].to_numpy(bool)
+            new = np.zeros(int(asks.sum()), _WAITING)
+            for name in _WAITING.names:
+                new[name] = rows[name][asks]
+            waiting = np.concatenate([waiting, new])
+            landed = np.union1d(landed, rows["first"][~asks].to_numpy(np.int64))
+        now = state.getCurrentWatermarkMs() * 1000
+        found, certain = decide(waiting, landed)
+        done = certain < now
+        ids, arrived = waiting["id"][done], pd.array(found[done], "Int64")
+        arrived[found[done] == NEVER] = pd.NA
+        waiting, open_until = waiting[~done], certain[~done]
+        # Objects still to come are awaited from ``now`` on at the earliest.
+        landed = landed[landed >= min(now - lookback, waiting["first"].min(initial=NEVER))]
+        if len(waiting) or len(landed):
+            state.update((waiting.tobytes(), landed.tobytes()))
+            next_us = int(min(open_until.min(initial=NEVER),
+                              landed.min(initial=NEVER - lookback) + lookback))
+            state.setTimeoutTimestamp(max(next_us, now) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if len(ids):
+            yield pd.DataFrame({"expect_id": ids, "arrived_us": arrived})
+
+    outcomes = awaited.unionByName(created).groupBy("uri").applyInPandasWithState(
+        follow, OUTCOME, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    arrived_at = F.timestamp_micros("arrived_us").cast("timestamp_ntz")
+    return outcomes.select("expect_id", arrived_at.alias("arrived_at"),
+                           F.col("arrived_us").isNull().alias("timed_out"))

@@ -9,10 +9,13 @@ overwritten in the same job.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from dayloom.operators.runs import latest_by
 from dayloom.sources import storage
@@ -93,17 +96,51 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
         storage.delete_own(spark, copy)
 
 
+class LateRows(StreamingQueryListener):
+    """Adds up the rows that a session's queries dropped as too late, over all batches."""
+
+    def __init__(self) -> None:
+        self.dropped: Counter = Counter()
+        self.ended: set = set()
+        self.news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+        self.dropped[str(event.progress.runId)] += late
+
+    def onQueryTerminated(self, event) -> None:
+        with self.news:
+            self.ended.add(str(event.runId))
+            self.news.notify_all()
+
+    def of(self, run_id: str, wait_s: int = 60) -> int:
+        """Rows dropped by a query that has ended, once all its events have come in."""
+        with self.news:
+            if not self.news.wait_for(lambda: run_id in self.ended, wait_s):
+                raise RuntimeError("the end of the streaming query was not reported")
+        return self.dropped[run_id]
+
+
 def run_to_end(writer) -> None:
     """Start a streaming write with an ``availableNow`` trigger and wait until all
     input available at start has been processed.
 
     Raises an error if rows came later than a watermark allows and were left out.
     """
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    late = sum(state.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress
-               for state in progress["stateOperators"])
-    if late:
-        raise RuntimeError(f"{late} rows came later than the watermark; allow a longer delay")
+    late = LateRows()
+    streams = SparkSession.active().streams
+    streams.addListener(late)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        dropped = late.of(str(query.runId))
+    finally:
+        streams.removeListener(late)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than the watermark; allow a longer delay")
