@@ -41,9 +41,10 @@ def write_curated(entries: DataFrame, path: str) -> None:
 def build_rates_table(spark: SparkSession, responses: DataFrame, path: str,
                       quarantine_path: str) -> DataFrame:
     """Validate, parse and curate responses into the daily table at ``path``;
-    rejected responses go to ``quarantine_path``. Returns the stored table."""
+    rejected responses go to ``quarantine_path``, where a rerun replaces them day by day.
+    Returns the stored table."""
     entries, quarantine = R.split_usable(responses)
-    quarantine.write.mode("append").parquet(quarantine_path)
+    write_day_partitions(quarantine, quarantine_path, "requested_dt")
     write_curated(entries, path)
     return read_curated(spark, path)
 

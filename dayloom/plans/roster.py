@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from typing import Any
 
 import pandas as pd
@@ -18,7 +17,7 @@ from dayloom.functions.values import add_to_column, to_int
 from dayloom.operators import routing
 from dayloom.operators import tables as TB
 from dayloom.operators.runs import latest_by
-from dayloom.sources import files, storage
+from dayloom.sources import commits, files, storage
 from dayloom.sources.catalog import ROSTER, ROSTER_BATCHES, scan_table, table_path
 from dayloom.sources.workspace import new_work_dir
 
@@ -217,26 +216,31 @@ def upsert_roster(stored: DataFrame, batches: DataFrame) -> tuple[DataFrame, Dat
         numbered.select(*cols)), quarantine
 
 
-def upsert_into(spark: SparkSession, table_path_: str, batches: DataFrame) -> DataFrame:
-    """Upsert ``batches`` into the roster stored at ``table_path_`` through a staged
-    copy (the table is never overwritten while it is read)."""
-    stored = spark.read.parquet(table_path_)
+def upsert_into(spark: SparkSession, dataset: str, batches: DataFrame) -> DataFrame:
+    """Upsert ``batches`` into the roster kept in ``dataset`` (see ``sources.commits``).
+
+    The new content and the lines that were refused form one version, which counts once
+    both are complete. A rerun replaces the refused lines instead of adding them again.
+    """
+    after, version = commits.last_commit(spark, dataset), commits.new_version(dataset)
+    stored = commits.read_committed(spark, dataset, ROSTER, part="rows")
     content, quarantine = upsert_roster(stored, batches)
-    staged = f"{table_path_.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    content.write.parquet(staged)
-    quarantine.write.mode("append").parquet(f"{table_path_.rstrip('/')}.quarantine")
-    storage.swap_in(spark, staged, table_path_)
-    return spark.read.parquet(table_path_)
+    content.write.parquet(f"{version}/rows")
+    quarantine.write.parquet(f"{version}/quarantine")
+    commits.commit(spark, dataset, version, commits.REPLACE, after)
+    return commits.read_committed(spark, dataset, ROSTER, part="rows")
 
 
 def replace_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Upsert incoming lines into the stored roster by source key; a rerun with the
     same batches changes nothing further."""
-    path = new_work_dir(spark, "roster")
-    _roster(spark, root).write.parquet(path)
+    dataset = new_work_dir(spark, "roster")
+    version = commits.new_version(dataset)
+    _roster(spark, root).write.parquet(f"{version}/rows")
+    commits.commit(spark, dataset, version, commits.REPLACE, after=0)
     batches = _batches(spark, root)
-    upsert_into(spark, path, batches)
-    return upsert_into(spark, path, batches).select(*ROSTER_SPEC.columns)
+    upsert_into(spark, dataset, batches)
+    return upsert_into(spark, dataset, batches).select(*ROSTER_SPEC.columns)
 
 
 def age_band_branching(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +273,7 @@ def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
     src = table_path(root, "roster_batches")
     files.publish_dataset(spark, src, dest)
     files.publish_dataset(spark, src, dest)
-    return spark.read.parquet(dest)
+    return commits.read_committed(spark, dest)
 
 
 def load_and_publish(spark: SparkSession, batches: DataFrame, table: str, work: str,
@@ -290,11 +294,12 @@ def load_and_publish(spark: SparkSession, batches: DataFrame, table: str, work:
     files.export_csv(loaded, f"{work}/export")
     exported = files.read_csv(spark, f"{work}/export", ROSTER)
     files.export_csv(exported.withColumn("age", add_to_column("age", 5)), f"{work}/changed")
-    files.publish_dataset(spark, f"{work}/changed", publish_uri, fmt="csv", schema=ROSTER,
-                          read_options=files.CSV_READ_OPTIONS, write_options=files.CSV_OPTIONS)
-    if not any(n.startswith("part-") for n in storage.list_names(spark, publish_uri)):
-        raise RuntimeError(f"published copy not found at {publish_uri}")
-    published = files.read_csv(spark, publish_uri, ROSTER)
+    copy = files.publish_dataset(
+        spark, f"{work}/changed", publish_uri, fmt="csv", schema=ROSTER,
+        read_options=files.CSV_READ_OPTIONS, write_options=files.CSV_OPTIONS)
+    if not any(n.startswith("part-") for n in storage.list_names(spark, copy)):
+        raise RuntimeError(f"published copy not found at {copy}")
+    published = files.read_csv(spark, copy, ROSTER)
     return published.select(
         "id", "src_key", "name", "location", "age",
         routing.route_by_range(F.col("age")).alias("band"),

@@ -6,15 +6,14 @@ folders of part files; no row order is promised.
 
 from __future__ import annotations
 
-import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayloom.operators.rates import rate_parts, with_parsed_body
-from dayloom.sources import storage
-from dayloom.sources.workspace import new_work_dir
+from dayloom.sources import commits
 
 # NULL is an empty field and the empty string a quoted one. Readers need a marker for
 # NULL that no value can equal; unquoted empty fields are NULL in any case.
@@ -23,6 +22,8 @@ NEVER_WRITTEN = "\u0000null\u0000"
 # Timestamps keep all six fraction digits in text formats.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+LOADED = T.StructType([T.StructField("file", T.StringType())])
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -132,43 +133,47 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
 def publish_dataset(spark: SparkSession, src: str, dest: str, fmt: str = "parquet",
                     schema: T.StructType | None = None,
                     read_options: dict[str, str] | None = None,
-                    write_options: dict[str, str] | None = None) -> None:
-    """Copy the rows of ``src`` to ``dest`` in the same format, replacing what
-    ``dest`` held.
+                    write_options: dict[str, str] | None = None) -> str:
+    """Copy the rows of ``src`` to the dataset ``dest`` in the same format, replacing what
+    it held; returns the folder with the new files.
 
-    The copy is written in full to a sibling staging folder first and then swapped
-    in, so a failed copy leaves the earlier destination content readable.
+    The copy counts once it is complete and committed (see ``sources.commits``), so a job
+    that stops at any point leaves the earlier content readable. Read the result with
+    ``commits.read_committed``.
     """
     reader = spark.read.format(fmt).options(**dict(read_options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    staged = f"{dest.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    reader.load(src).write.format(fmt).options(**dict(write_options or {})).save(staged)
-    storage.swap_in(spark, staged, dest)
+    after, version = commits.last_commit(spark, dest), commits.new_version(dest)
+    reader.load(src).write.format(fmt).options(**dict(write_options or {})).save(version)
+    commits.commit(spark, dest, version, commits.REPLACE, after)
+    return version
 
 
-def load_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
-               table: str, manifest: str) -> int:
-    """Append every not yet loaded file under ``path`` to catalog table ``table``.
+def load_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType, dest: str) -> int:
+    """Append every not yet loaded file under ``path`` to the dataset ``dest``.
 
-    Files are read with the declared ``schema``. The names of loaded files are kept
-    in the Parquet folder ``manifest``, so a file is never loaded twice; files
-    without rows add nothing. Returns the number of new files.
+    Files are told apart by name before any is read, and read with the declared ``schema``.
+    Their rows and names become valid in one commit, so no file is loaded twice, however
+    often the job is stopped and run again. Returns the number of new files. Read the rows
+    with ``loaded_rows``.
     """
-    from dayloom.operators.tables import insert_rows
-
-    rows = spark.read.format(fmt).schema(schema).load(path) \
-        .withColumn("_file", F.col("_metadata.file_path"))
-    if storage.exists(spark, manifest):
-        done = spark.read.parquet(manifest)
-        rows = rows.join(done, "_file", "left_anti")
-    staged_path = new_work_dir(spark, "load")
-    rows.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    files = staged.select("_file").distinct()
-    insert_rows(staged.drop("_file"), table)
-    files.write.mode("append").parquet(manifest)
-    return files.count()
+    after = commits.last_commit(spark, dest)
+    there = spark.createDataFrame(
+        [(f,) for f in spark.read.format(fmt).schema(schema).load(path).inputFiles()], LOADED)
+    done = commits.read_committed(spark, dest, LOADED, part="names")
+    new = [r.file for r in there.join(done, "file", "left_anti").collect()]
+    if new:
+        version, paths = commits.new_version(dest), [unquote(f) for f in new]
+        spark.read.format(fmt).schema(schema).load(paths).write.parquet(f"{version}/rows")
+        spark.createDataFrame([(f,) for f in new], LOADED).write.parquet(f"{version}/names")
+        commits.commit(spark, dest, version, commits.APPEND, after)
+    return len(new)
+
+
+def loaded_rows(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``load_files`` has loaded into ``dest``."""
+    return commits.read_committed(spark, dest, schema, part="rows")
 
 
 def stage_dataset(df: DataFrame, root: str, key: str) -> str:

@@ -3,8 +3,7 @@ session's Hadoop configuration."""
 
 from __future__ import annotations
 
-import uuid
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,30 +34,6 @@ def delete_own(spark: SparkSession, uri: str) -> None:
     fs.delete(path, True)
 
 
-def swap_in(spark: SparkSession, staged: str, dest: str) -> None:
-    """Make the fully written folder ``staged`` the content of ``dest``.
-
-    The earlier content is moved aside first and moved back if the swap fails, so a
-    failure never leaves ``dest`` without readable data. On file systems with atomic
-    rename (HDFS, local) each move is atomic.
-    """
-    fs, dst = _fs_and_path(spark, dest)
-    _, src = _fs_and_path(spark, staged)
-    jvm = spark.sparkContext._jvm
-    aside = jvm.org.apache.hadoop.fs.Path(f"{dest.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
-    had_old = bool(fs.exists(dst))
-    if had_old and not fs.rename(dst, aside):
-        raise OSError(f"could not move {dest} aside")
-    if not fs.rename(src, dst):
-        if had_old:
-            fs.rename(aside, dst)
-        raise OSError(f"could not move {staged} to {dest}")
-    if had_old:
-        # The earlier content was moved aside by this call; drop it now that the
-        # new content is in place.
-        fs.delete(aside, True)
-
-
 def read_small_text(spark: SparkSession, uri: str) -> str | None:
     """Content of a small marker file, or None if it does not exist."""
     fs, path = _fs_and_path(spark, uri)
@@ -83,6 +58,22 @@ def write_small_text(spark: SparkSession, uri: str, text: str) -> None:
         out.close()
 
 
+def create_small_text(spark: SparkSession, uri: str, text: str) -> bool:
+    """Write a small file unless there is one already; tells whether it was written."""
+    fs, path = _fs_and_path(spark, uri)
+    try:
+        out = fs.create(path, False)
+    except Py4JJavaError:
+        if fs.exists(path):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def move(spark: SparkSession, src: str, dest: str) -> None:
     """Rename ``src`` to ``dest`` (creating the parent folder), e.g. to land a fully
     written folder where a file stream will see it at once."""
