@@ -110,3 +110,26 @@ def distinct_objects_estimate(landed: DataFrame, lg_nom_entries: int = 14) -> Da
         F.theta_sketch_estimate(F.theta_sketch_agg("object_key", lg_nom_entries))
         .cast("bigint").alias("objects_est")
     )
+
+
+def unclaimed_objects(current: DataFrame, awaited: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The objects of ``current`` that no sensor waits for and no pointer leads to.
+
+    ``awaited`` and ``pointers`` have a column ``uri``. A pointer leads to the object with
+    that URI and to all below it, if it names a folder. So that no object is compared with
+    every pointer, an object looks up its own URI and the folders that it lies in.
+    """
+    parts = F.split("uri", "/", -1)
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.struct(
+        F.lit("folder").alias("kind"), F.array_join(F.slice(parts, 1, n), "/").alias("name")))
+    own = F.array(F.struct(F.lit("object").alias("kind"), F.col("uri").alias("name")))
+    objects = current.withColumn("uri", object_uri("store", "bucket", "object_key"))
+    looked_up = objects.where("uri is not null").select("uri", F.explode(
+        F.when(F.size(parts) > 1, F.concat(own, folders)).otherwise(own)).alias("at")).select("uri", "at.*")
+    claims = awaited.select(F.lit("object").alias("kind"), F.col("uri").alias("name")).unionAll(
+        pointers.select(F.explode(F.array(
+            F.struct(F.lit("object").alias("kind"), F.col("uri").alias("name")),
+            F.struct(F.lit("folder").alias("kind"), F.regexp_replace("uri", "/$", "").alias("name")),
+        )).alias("c")).select("c.*")).distinct()
+    claimed = looked_up.join(claims, ["kind", "name"], "left_semi").select("uri").distinct()
+    return objects.join(claimed, "uri", "left_anti").drop("uri")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.dates import day_start, one_day
+from dayloom.functions.values import normalize_state
 from dayloom.operators.runs import latest_by
 
 TRY = ("dag_id", "run_id", "task_id", "try_number")
@@ -49,11 +50,9 @@ def concurrency_peaks(intervals: DataFrame, bucket: str = "1 minute") -> DataFra
     ).select("pool", "day", "_ev.ts", "_ev.delta") \
         .withColumn("b", F.date_trunc("minute", "ts") if bucket == "1 minute"
                     else F.window("ts", bucket).start.cast("timestamp_ntz"))
-    # Cluster once by (pool, day, bucket): the per-instant sums, the in-bucket sweep
-    # and the bucket summaries below all reuse this partitioning. Net change per
-    # instant first, so ends and starts at one instant net out before the running
-    # total is read.
-    events = events.repartition("pool", "day", "b")
+    # Net change per instant first, so ends and starts at one instant net out before the
+    # running total is read. Events are summed before they are sent, so a task of the sweep
+    # gets at most one row per instant of its bucket, however busy the pool is.
     per_ts = events.groupBy("pool", "day", "b", "ts").agg(
         F.sum("delta").alias("net"),
     )
@@ -145,3 +144,32 @@ def run_intervals(log: DataFrame) -> DataFrame:
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
     )
     return agg.where(F.col("end_ts") > F.col("start_ts")).select("dag_id", "start_ts", "end_ts")
+
+
+def worker_time(log: DataFrame, owners: DataFrame) -> DataFrame:
+    """Seconds of worker time per owner, pool and calendar month (UTC).
+
+    Tries count with their interval (see ``try_intervals``), each month with the part inside
+    it. ``failed_s`` is the time of tries whose latest report says that they failed or went
+    for retry. ``owners`` has ``dag_id`` and ``owner``; pipelines it lacks belong to NULL.
+    Sums are taken in whole microseconds, so they add up exactly.
+    """
+    timed = F.when(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull(),
+                   F.struct("seq", "pool", "start_ts", "end_ts"))
+    said = F.when(F.col("state").isNotNull(), F.struct("seq", normalize_state("state").alias("state")))
+    tries = log.groupBy(*TRY).agg(F.max(timed).alias("t"), F.max(said)["state"].alias("state"))
+    tries = tries.where("t.end_ts > t.start_ts").select(
+        "dag_id", "t.pool", "t.start_ts", "t.end_ts",
+        F.coalesce(F.col("state").isin("failed", "up_for_retry"), F.lit(False)).alias("failed"))
+    month = F.explode(F.sequence(
+        F.trunc("start_ts", "month"),
+        F.trunc(F.col("end_ts") - F.expr("INTERVAL '0.000001' SECOND"), "month"),
+        F.expr("INTERVAL 1 MONTH")))
+    micros = lambda at: F.unix_micros(at.cast("timestamp"))
+    inside = (micros(F.least("end_ts", day_start(F.add_months("month", 1))))
+              - micros(F.greatest("start_ts", day_start("month"))))
+    parts = tries.withColumn("month", month).groupBy("dag_id", "pool", "month").agg(
+        F.sum(inside).alias("used"), F.sum(F.when(F.col("failed"), inside).otherwise(0)).alias("lost"))
+    owners = owners.select("dag_id", "owner").dropDuplicates(["dag_id"])
+    return parts.join(owners, "dag_id", "left").groupBy("owner", "pool", "month").agg(
+        (F.sum("used") / 1_000_000).alias("worker_s"), (F.sum("lost") / 1_000_000).alias("failed_s"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from dayloom.operators import objects as O
 from dayloom.operators.gates import all_passed
+from dayloom.operators.outputs import current_outputs
 from dayloom.operators.rates import sensor_windows
+from dayloom.plans.outputs import OUTPUT_HANDOFF_SQL
 from dayloom.plans.rates import RATES_SENSOR_CHECK_SQL
 from dayloom.sources.catalog import scan_table
 
@@ -54,6 +56,15 @@ def gated_start_times(spark: SparkSession, root: str) -> DataFrame:
     return all_passed(files.unionAll(rates), day)
 
 
+def unclaimed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Stored objects that nothing waits for or points to, as candidates for a clean-up."""
+    current = O.current_objects(scan_table(spark, root, "landed_objects")).where("exists").select(
+        *O.OBJECT_KEY, "size_bytes", "landed_at")
+    values = current_outputs(scan_table(spark, root, "task_outputs"))
+    pointers = values.where(F.col("value").rlike("^(s3|gs|file)://")).select(F.col("value").alias("uri"))
+    return O.unclaimed_objects(current, scan_table(spark, root, "expected_objects"), pointers)
+
+
 def distinct_objects_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct objects landed per bucket and day."""
     return O.distinct_objects_estimate(scan_table(spark, root, "landed_objects"))
@@ -120,3 +131,14 @@ GATED_START_TIMES_SQL = f"""
            CASE WHEN count(ok_at) = count(*) THEN max(ok_at) END AS start_at
     FROM checks GROUP BY dag_id, dt
 """
+
+UNCLAIMED_OBJECTS_SQL = f"""
+    WITH o AS (SELECT *, {_URI_SQL} AS uri FROM ({LANDED_OBJECT_CURRENT_SQL}) WHERE "exists"),
+    p AS (SELECT DISTINCT value FROM ({OUTPUT_HANDOFF_SQL})
+          WHERE starts_with(value, 's3://') OR starts_with(value, 'gs://') OR starts_with(value, 'file://'))
+    SELECT store, bucket, object_key, size_bytes, landed_at FROM o
+    WHERE uri IS NULL OR (
+        uri NOT IN (SELECT uri FROM expected_objects) AND NOT EXISTS (
+            SELECT 1 FROM p WHERE o.uri = value
+            OR starts_with(o.uri, CASE WHEN ends_with(value, '/') THEN value ELSE value || '/' END)))
+"""

@@ -474,6 +474,29 @@ POOL_CONCURRENCY_PEAK_SQL = """
 """
 
 
+def team_worker_time(spark: SparkSession, root: str) -> DataFrame:
+    """Worker time of each team per pool and month, and how much of it failed tries took."""
+    return stats.worker_time(_log(spark, root), scan_table(spark, root, "dag_registry"))
+
+
+TEAM_WORKER_TIME_SQL = """
+    WITH said AS (SELECT dag_id, run_id, task_id, try_number, arg_max(lower(trim(state)), seq) AS state
+                  FROM task_runs WHERE state IS NOT NULL GROUP BY ALL),
+    t AS (SELECT dag_id, run_id, task_id, try_number, pool, start_ts, end_ts FROM task_runs
+          WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY dag_id, run_id, task_id, try_number
+                                     ORDER BY seq DESC) = 1),
+    m AS (SELECT t.*, state, CAST(m AS DATE) AS month,
+                 epoch_us(least(end_ts, m + INTERVAL 1 MONTH)) - epoch_us(greatest(start_ts, m)) AS us
+          FROM t LEFT JOIN said USING (dag_id, run_id, task_id, try_number),
+               range(TIMESTAMP '2024-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH) AS g(m)
+          WHERE end_ts > start_ts AND start_ts < m + INTERVAL 1 MONTH AND end_ts > m)
+    SELECT owner, pool, month, sum(us) / 1e6 AS worker_s,
+           coalesce(sum(us) FILTER (state IN ('failed', 'up_for_retry')), 0) / 1e6 AS failed_s
+    FROM m LEFT JOIN dag_registry r ON r.dag_id = m.dag_id GROUP BY owner, pool, month
+"""
+
+
 def sensor_overruns(spark: SparkSession, root: str) -> DataFrame:
     """Sensor task tries that ran longer than the sensor's declared timeout."""
     return stats.sensor_overruns(_log(spark, root), scan_table(spark, root, "dag_tasks"))
