@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
 #: A node is a hub if it has over one in so many of all link ends, so hubs are always few.
@@ -17,7 +18,8 @@ def connected(links: DataFrame) -> DataFrame:
     ``links`` has two long columns, the ends of each link. The root is the smallest node
     that can be reached. Each round first points the larger neighbours of every node to
     its smallest one, then the smaller ones; the number of rounds grows with the
-    logarithm of the longest path. Rounds are written to the shared work folder.
+    logarithm of the longest path. Rounds are written to the shared work folder, where each
+    replaces the one before.
     """
     spark = links.sparkSession
     a, b = links.columns
@@ -27,6 +29,8 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         edges.distinct().write.parquet(f"{here}/{turn}")
         edges = spark.read.parquet(f"{here}/{turn}")
+        if turn:
+            storage.delete_own(spark, f"{here}/{turn - 1}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_000_007)).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(

@@ -24,6 +24,7 @@ from dayloom.llm import words as W
 from dayloom.llm.batches import prepare_workers
 from dayloom.llm.components import connected, groups_by_smallest_id
 from dayloom.llm.families import Similar, links_within
+from dayloom.sources import storage
 from dayloom.sources.catalog import scan_table
 from dayloom.sources.workspace import new_work_dir
 
@@ -129,11 +130,12 @@ def by_sets(percent: int) -> Callable[[pa.Table], Similar]:
     return compare
 
 
-def stored_sets(documents: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+def stored_sets(documents: DataFrame, chosen: DataFrame, n: int, stored: str) -> DataFrame:
     """``own_key`` and ``hashes`` of the documents whose row hash is in ``chosen`` (place).
 
     A Bloom filter keeps most other texts out of the join. Repeated rows are reduced to one
-    before they are sent, so only one text a class is turned into a set again.
+    before they are sent, so only one text a class is turned into a set again. The sets are
+    written to the folder ``stored``.
     """
     spark = documents.sparkSession
     wanted = bloom.build(chosen)
@@ -148,7 +150,6 @@ def stored_sets(documents: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
                 [pa.array([set_key(s) for s in sets], pa.int64()),
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["own_key", "hashes"])
 
-    stored = new_work_dir(spark, "sets")
     texts.mapInArrow(load, "own_key long, hashes binary").write.parquet(stored)
     return spark.read.parquet(stored)
 
@@ -190,11 +191,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5,
         F.col("root").alias("group"), "key", "weight", "place").write.parquet(f"{here}/members")
     members = spark.read.parquet(f"{here}/members")
 
-    sets = stored_sets(documents, members.select("place"), shingle)
+    sets = stored_sets(documents, members.select("place"), shingle, f"{here}/sets")
     links = links_within(
         members, lambda placed: placed.join(sets, F.col("key") == F.col("own_key")).drop("own_key"),
         by_sets(percent), BLOCK_MEMBERS, BLOCK_SHINGLES)
-    component = groups_by_smallest_id(classes, connected(links))
+    groups = connected(links)
+    storage.delete_own(spark, f"{here}/sets")  # large, and only the links needed them
+    component = groups_by_smallest_id(classes, groups)
     grouped = rows.where("key is not null").join(component, F.col("key") == F.col("class")).select(
         "doc_id", "n_shingles", "component_id")
     alone = rows.where("key is null").select(
