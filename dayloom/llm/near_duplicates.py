@@ -35,7 +35,8 @@ BANDS = H.BUCKETS // BAND_ROWS
 PERCENT = 80
 #: An estimate this far below the limit rules a pair out: over six standard deviations.
 MARGIN = 0.3
-BLOCK_MEMBERS = 1024
+#: Small blocks spread a large family over many tasks.
+BLOCK_MEMBERS = 128
 BLOCK_SHINGLES = 4_000_000
 
 _BAND_WEIGHTS = W.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
