@@ -8,7 +8,7 @@ positives, a second one the negatives whose scores lie in the range that those s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
