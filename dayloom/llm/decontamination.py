@@ -119,8 +119,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, containment: float =
 
     Words are runs of letters and digits, A to Z in either case, so changed punctuation or
     line breaks do not hide an item. An item under ``shingle`` words is held by documents with
-    all its words in a row. Null texts, null ids and items without words match nothing. Items count as one only if both id and text are equal: a document that
-    holds several texts of an id has a row for each. Repeated documents give repeated rows.
+    all its words in a row. Null texts, null ids and items without words match nothing. Items
+    count as one only if both id and text are equal: a document that holds several texts of an
+    id has a row for each. Repeated documents give repeated rows.
 
     The benchmark goes to the executors in blocks of about ``block_bytes`` of text (an
     item is never cut), and each block costs one scan of the documents.

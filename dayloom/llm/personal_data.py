@@ -46,18 +46,36 @@ MORE_KINDS = list(WIDER)
 #: What the exact form of a kind is; candidates of other form get a vote against.
 SHAPES = {
     "ssn": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
-    "iban": r"^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,36}$",
     "local_phone": r"^(\([2-9][0-9]{1,3}\)|0[1-9])",
     "name": r" \p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$",
 }
-#: Card issuers, countries of bank accounts, and frequent first names.
+#: First digits of card issuers.
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65|35)"
-COUNTRIES = r"^(AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE|SK)"
+#: Length of an international bank account number (IBAN) in each country that has them.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27,
+    "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24,
+    "RS": 22, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26, "UA": 29, "XK": 20,
+}
+#: Frequent first names in English, French, German, Italian, Portuguese and Spanish.
 FIRST_NAMES = (
-    r"\b(Anna|Anne|Antonio|Carlos|Carmen|Charles|Claire|Daniel|David|Elena|Elizabeth|Emma|"
-    r"Francisco|Hans|Heinrich|Isabel|James|Jean|Jennifer|John|José|Juan|Julia|Karl|Klaus|"
-    r"Laura|Louis|Lucía|Luis|Marie|María|Mark|Mary|Michael|Miguel|Nicolas|Patricia|Paul|Peter|"
-    r"Philippe|Pierre|Robert|Sabine|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang)\b")
+    r"\b(Alan|Alessandro|Alexander|Alice|Alicia|Amanda|Amélie|Ana|Andrea|Andreas|Andrew|Angela|Anna|"
+    r"Anne|Anthony|Antoine|Antonio|Antónia|Barbara|Beatriz|Benjamin|Bernard|Birgit|Brian|Camille|"
+    r"Carla|Carlos|Carmen|Caroline|Catherine|Charles|Charlotte|Chiara|Christian|Christine|Christopher|"
+    r"Claire|Claudia|Cristina|Daniel|David|Deborah|Diego|Dieter|Donald|Edward|Elena|Elizabeth|Emily|"
+    r"Emma|Eric|Eva|Fernando|Francesca|Francesco|Francisco|François|Frank|George|Gerhard|Giovanni|"
+    r"Giulia|Günter|Hans|Heike|Heinrich|Helen|Helga|Henri|Hélène|Isabel|Isabelle|Jacques|James|Jan|"
+    r"Jane|Javier|Jean|Jennifer|Jessica|Joan|João|Johann|John|Jonathan|Jorge|José|Joseph|Juan|Julia|"
+    r"Julie|Jürgen|Karen|Karin|Karl|Kevin|Klaus|Laura|Linda|Lisa|Louis|Louise|Lucía|Luis|Manuel|"
+    r"Marco|Margaret|Maria|Marie|Mario|Mark|Markus|Marta|Martin|Mary|María|Matthew|Michael|Michel|"
+    r"Miguel|Monika|Nancy|Nathalie|Nicolas|Olivier|Pablo|Paolo|Patricia|Paul|Pedro|Peter|Petra|"
+    r"Philippe|Pierre|Rafael|Raquel|Rebecca|Renate|Richard|Robert|Rosa|Sabine|Samuel|Sandra|Sarah|"
+    r"Sofia|Sophie|Stefan|Stephen|Steven|Susan|Susanne|Teresa|Thomas|Ursula|Uwe|Valérie|Victor|"
+    r"Werner|William|Wolfgang|Yves)\b")
 CUES = (r"(?i)\b(e-?mail|mail|contact|kontakt|contacto|phone|tel|t[eé]l[eé]fono?|telefon|mobile|"
         r"call|fax|card|carte|karte|tarjeta|account|konto|compte|cuenta|iban|ssn|"
         r"social security|name|nom|nombre|signed|customer|patient|address|adresse)\b[^\n]{0,20}$")
@@ -114,6 +132,25 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15)
 
 
+def is_iban(value: Column) -> Column:
+    """Whether an account number has its country's length and the right check digits.
+
+    With the first four characters moved to the end and letters read as 10 to 35, the
+    number leaves 1 when divided by 97.
+    """
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    moved = F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "")
+
+    def add(rest: Column, sign: Column) -> Column:
+        code = F.ascii(sign)
+        return F.when(code >= ord("A"), rest * 100 + code - (ord("A") - 10)).otherwise(
+            rest * 10 + code - ord("0")) % 97
+
+    fits = F.concat(F.substring(plain, 1, 2), F.length(plain).cast("string")).isin(
+        [f"{country}{length}" for country, length in IBAN_LENGTHS.items()])
+    return fits & (F.aggregate(moved, F.lit(0), add) == 1)
+
+
 def votes(kind: str, value: Column, before: Column) -> dict[str, Column]:
     """The labelers' votes on a candidate: 1 for, -1 against, 0 for no opinion."""
     def vote(yes: Column | None, no: Column | None = None) -> Column:
@@ -123,13 +160,15 @@ def votes(kind: str, value: Column, before: Column) -> dict[str, Column]:
 
     if kind in SHAPES:
         fits = value.rlike(SHAPES[kind])
+    elif kind == "iban":
+        fits = is_iban(value)
     elif kind == "account":
         fits = F.call_function("luhn_check", value)
     else:
         fits = F.lit(True)
     lists = {
         "account": value.rlike(ISSUERS), "card": value.rlike(ISSUERS),
-        "iban": value.rlike(COUNTRIES), "name": value.rlike(FIRST_NAMES),
+        "iban": F.substring(value, 1, 2).isin(list(IBAN_LENGTHS)), "name": value.rlike(FIRST_NAMES),
         "email": value.rlike(r"(?i)\.(com|org|net|edu|gov|de|fr|es|uk|eu|io|info)$"),
     }
     sure_lists = ("iban", "card", "account")  # elsewhere, not being listed says little

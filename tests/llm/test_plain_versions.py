@@ -131,13 +131,30 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0), nothing).collect() == []
 
 
+def with_check_digits(country: str, account: str) -> str:
+    """A made-up account number with the check digits that belong to it."""
+    number = int("".join(str(int(c, 36)) for c in account + country + "00"))
+    return f"{country}{98 - number % 97:02d}{account}"
+
+
+def test_account_numbers_need_their_check_digits(spark):
+    # Two published examples of the number's format; the others are made up.
+    right = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", with_check_digits("NO", "12345678901"),
+             with_check_digits("MT", "ABCD12345" + "0A" * 9)]
+    wrong = ["GB83 WEST 1234 5698 7654 32", "DE89370400440532013001", with_check_digits("DE", "1234567890"),
+             with_check_digits("ZZ", "123456789012345678")]
+    df = spark.createDataFrame([(t,) for t in right + wrong], "t string")
+    assert [r[0] for r in df.select(personal_data.is_iban(df.t)).collect()] == [True] * 4 + [False] * 4
+
+
 def test_added_personal_data(spark):
     """The classifier takes what all labelers speak for, and leaves order numbers alone."""
     texts = []
     for i in range(120):
         digits = rng.integers(0, 10, 24)
         number = "".join(map(str, digits))
-        texts += [f"Please pay to my account, IBAN DE{number[:2]} {number[2:6]} {number[6:10]} {number[10:14]}",
+        account = with_check_digits("DE", number[:18])
+        texts += [f"Please pay to my account, IBAN {' '.join(account[i:i + 4] for i in range(0, 22, 4))}",
                   f"signed Mr. John {['Smith', 'Miller', 'Baker'][i % 3]} on Monday",
                   f"see invoice no. {number[:3]}-{number[3:5]}-{number[5:9]}", f"order {number[:14]} was sent"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
