@@ -138,16 +138,17 @@ def days_ago(as_of: ColumnOrName | _dt.date, n: int) -> Column:
     return F.date_sub(base, n)
 
 
-def date_spine(start: ColumnOrName | _dt.date, end: ColumnOrName | _dt.date) -> Column:
+def date_spine(start: ColumnOrName | _dt.date, end: ColumnOrName | _dt.date,
+               step: _dt.timedelta | Column = _dt.timedelta(days=1)) -> Column:
     """Array of every date from ``start`` to ``end`` inclusive; empty when start > end.
 
-    Explode it per row of a bounds table to get one row per logical date.
+    Explode it per row of a bounds table to get one row per logical date. ``step`` is a
+    duration, or an interval column for calendar steps such as months. Bounds may be
+    timestamps, which steps under a day need.
     """
     s = F.lit(start) if isinstance(start, _dt.date) else _col(start)
     e = F.lit(end) if isinstance(end, _dt.date) else _col(end)
-    return F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL '1' DAY"))).otherwise(
-        F.array().cast("array<date>")
-    )
+    return F.when(s <= e, F.sequence(s, e, F.lit(step))).otherwise(F.array())
 
 
 def day_start(d: ColumnOrName) -> Column:

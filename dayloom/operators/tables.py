@@ -25,6 +25,9 @@ from dayloom.functions.values import char_length_trailing_trimmed, is_bad_int
 from dayloom.sources import storage
 from dayloom.sources.workspace import new_work_dir
 
+#: Rejected batches are broadcast up to this number, of one date or short key each.
+MAX_BROADCAST_BATCHES = 100_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -113,20 +116,19 @@ def split_batches(df: DataFrame, spec: TableSpec, batch: str,
                   int_text: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted batches and a report of rejected ones.
 
-    A batch with any violating row is rejected whole. The per-batch verdict is one
-    aggregate row per batch joined back, so the check never pulls a batch into one
-    task. Returns ``(accepted_rows, rejected_report)``; the report has one row per
-    violating row with its violations.
+    A batch with any violating row is rejected whole; rows without a batch are left out.
+    Returns ``(accepted_rows, rejected_report)``; the report has one row per violating
+    row with its violations. The rejected batches are looked up first. Up to
+    ``MAX_BROADCAST_BATCHES`` of them are broadcast, so the rows are not shuffled.
     """
-    tagged = df.withColumn("_violations", row_violations(df, spec, int_text))
-    verdict = tagged.groupBy(batch).agg(
-        F.bool_or(F.size("_violations") > 0).alias("_rejected")
-    )
-    joined = tagged.join(verdict, batch)
-    accepted = joined.where(~F.col("_rejected")).drop("_violations", "_rejected")
-    report = joined.where(F.size("_violations") > 0).drop("_rejected") \
-        .withColumnRenamed("_violations", "violations")
-    return accepted, report
+    batched = df.where(F.col(batch).isNotNull())
+    report = batched.withColumn("violations", row_violations(df, spec, int_text)) \
+        .where(F.size("violations") > 0)
+    rejected = report.select(batch).distinct()
+    few = rejected.limit(MAX_BROADCAST_BATCHES + 1).collect()
+    if len(few) <= MAX_BROADCAST_BATCHES:
+        rejected = F.broadcast(df.sparkSession.createDataFrame(few, rejected.schema))
+    return batched.join(rejected, batch, "left_anti"), report
 
 
 @contextmanager
@@ -288,11 +290,17 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Seque
                    part_col: str) -> list[_dt.date]:
     """Upsert: each key's stored row is removed, then the new row inserted.
 
-    ``keys`` must include the partition column, so only the days present in
-    ``rows`` are rewritten. Rerunning with the same rows changes nothing further.
+    Only the days present in ``rows`` are rewritten. If ``keys`` lack the partition
+    column, a key may be stored under another day; those days are found by a scan of the
+    stored keys alone, and rewritten as well. Returns the rewritten days. Rerunning with
+    the same rows changes nothing further.
     """
     new = rows.select(*spark.table(table).columns).dropDuplicates(list(keys))
-    days = sorted(r[0] for r in new.select(part_col).distinct().collect())
+    touched = new.select(part_col)
+    if part_col not in keys:
+        stored = spark.table(table).select(part_col, *keys)
+        touched = touched.union(stored.join(new.select(*keys), list(keys), "left_semi").select(part_col))
+    days = sorted(r[0] for r in touched.distinct().collect())
     if not days:
         return []
     old = spark.table(table).where(F.col(part_col).isin(days))

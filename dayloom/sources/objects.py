@@ -9,7 +9,10 @@ distributed.
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pandas as pd
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 
 from dayloom.sources.workspace import ship_package
 
+#: The part of a URI or path that names the store: scheme and host or bucket, if any.
+_STORE = re.compile(r"(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?")
+
 
 def _filesystem(uri: str):
     """File system and path of a URI whose key is written plainly, not percent-encoded."""
@@ -28,73 +34,58 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
-def _list_folder(parent: str) -> tuple[list[tuple[str, bool, int | None]], str | None]:
-    """Entries directly under ``parent`` as ``(uri, is_file, size)``, or an error."""
+def _look_up(uri: str, filesystems: dict) -> tuple[bool | None, int | None, str | None]:
+    """Whether a file is stored at exactly ``uri``, its size, and the error of a failed check."""
     from pyarrow import fs
 
     try:
-        filesystem, base = _filesystem(parent)
-        infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
+        root = _STORE.match(uri)[0]
+        if root not in filesystems:
+            filesystems[root] = _filesystem(root + "/")
+        filesystem, base = filesystems[root]
+        path = base.rstrip("/") + uri[len(root):]
+        if isinstance(filesystem, fs.LocalFileSystem) and os.path.normpath(path) != path:
+            return False, None, None  # another spelling of a path is not the path itself
+        info = filesystem.get_file_info(path)
     except Exception as exc:  # reported per row, apart from absence
-        return [], f"{type(exc).__name__}: {exc}"
-    out = []
-    for info in infos:
-        rel = info.path[len(base.rstrip("/")):]
-        uri = parent.rstrip("/") + rel
-        is_file = info.type == fs.FileType.File
-        out.append((uri, is_file, int(info.size) if is_file else None))
-    return out, None
+        return None, None, f"{type(exc).__name__}: {exc}"
+    if info.type != fs.FileType.File:
+        return False, None, None
+    return True, int(info.size), None
 
 
-def check_objects(manifest: DataFrame, path: Column, keep: list[str]) -> DataFrame:
+def check_objects(manifest: DataFrame, path: Column, keep: list[str],
+                  at_once: int = 32) -> DataFrame:
     """Check whether an object is stored at ``path`` for every manifest row.
 
     Returns ``keep`` plus ``exists``, ``size_bytes`` (NULL when absent)
     and ``error`` (NULL unless the check itself failed; ``exists`` is NULL then).
-    A folder is not an object.
-    Each distinct parent folder is listed once, on the executors, and the manifest
-    is joined with the listing, so the number of storage calls grows with the
-    number of folders rather than the number of objects.
+    A folder is not an object, and a path counts letter by letter: ``a//b`` is not ``a/b``.
+    Each task asks for its own paths alone, up to ``at_once`` at a time, so its memory does
+    not grow with the folders they lie in. Rows with one path are dealt to one task, which
+    asks once per batch.
     """
     spark = manifest.sparkSession
     ship_package(spark)
-    rows = manifest.select(*keep, path.alias("_path")).withColumn(
-        "_parent", F.regexp_replace("_path", r"/[^/]*$", "")
-    )
-    parents = rows.select("_parent").where(F.col("_parent").isNotNull()).distinct()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = {"_parent": [], "_path": [], "_is_file": [], "_size": [], "_error": []}
-            for parent in batch["_parent"]:
-                entries, error = _list_folder(parent)
-                if error is not None:
-                    entries = [(None, None, None)]
-                for uri, is_file, size in entries:
-                    out["_parent"].append(parent)
-                    out["_path"].append(uri)
-                    out["_is_file"].append(is_file)
-                    out["_size"].append(size)
-                    out["_error"].append(error)
-            yield pd.DataFrame({
-                "_parent": out["_parent"], "_path": out["_path"],
-                "_is_file": pd.array(out["_is_file"], dtype="boolean"),
-                "_size": pd.array(out["_size"], dtype="Int64"), "_error": out["_error"],
-            })
-
-    listing = parents.mapInPandas(
-        run, "_parent string, _path string, _is_file boolean, _size bigint, _error string"
-    )
-    found = listing.where("_is_file").select(
-        "_path", "_size", F.lit(True).alias("_hit")
-    )
-    failed = listing.where(F.col("_error").isNotNull()).select("_parent", "_error").distinct()
-    joined = rows.join(found, "_path", "left").join(failed, "_parent", "left")
-    error = F.when(F.col("_path").isNull(), F.lit("no path")).otherwise(F.col("_error"))
-    exists = F.when(error.isNull(), F.coalesce(F.col("_hit"), F.lit(False)))
-    return joined.select(
-        *keep, exists.alias("exists"), F.col("_size").alias("size_bytes"), error.alias("error")
-    )
+    @F.pandas_udf("exists boolean, size_bytes bigint, error string")
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        filesystems: dict = {}
+        with ThreadPoolExecutor(at_once) as pool:
+            for paths in batches:
+                distinct = paths.dropna().unique()
+                found = dict(zip(distinct, pool.map(lambda p: _look_up(p, filesystems), distinct)))
+                rows = [found.get(p, (None, None, "no path")) for p in paths]
+                exists, sizes, errors = zip(*rows) if rows else ((), (), ())
+                yield pd.DataFrame({"exists": pd.array(exists, dtype="boolean"),
+                                    "size_bytes": pd.array(sizes, dtype="Int64"),
+                                    "error": pd.Series(errors, dtype=object)})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = manifest.select(F.struct(*keep).alias("_row"), path.alias("_path"))
+    checked = rows.repartition(tasks, "_path").withColumn(
+        "_found", look_up.asNondeterministic()("_path"))
+    return checked.select("_row.*", "_found.*")
 
 
 def offload_values(df: DataFrame, value: str, root: str, limit: int) -> DataFrame:

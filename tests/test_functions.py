@@ -92,6 +92,18 @@ def test_date_spine_guards_reversed_bounds(spark):
     assert got == [4, 0]
 
 
+def test_date_spine_takes_other_steps(spark):
+    start, end = dt.datetime(2025, 1, 31), dt.datetime(2025, 3, 31)
+    month = F.make_ym_interval(F.lit(0), F.lit(1))
+    got = spark.range(1).select(
+        D.date_spine(start.date(), end.date(), month).alias("months"),
+        D.date_spine(start.date(), end.date(), dt.timedelta(days=30)).alias("days"),
+        F.size(D.date_spine(D.ntz(start), D.ntz(end), dt.timedelta(hours=6))).alias("n")).first()
+    assert got.months == [dt.date(2025, 1, 31), dt.date(2025, 2, 28), dt.date(2025, 3, 31)]
+    assert got.days == [dt.date(2025, 1, 31), dt.date(2025, 3, 2)]
+    assert got.n == 59 * 4 + 1
+
+
 def test_response_check_nulls_and_errors(spark):
     rows = [(200, '{"rates":{}}'), (503, '{"error":"no rates"}'), (None, "rates"), (200, None),
             (399, "<html>rates</html>"), (200, "RATES"), (400, "rates")]

@@ -47,6 +47,18 @@ def test_check_objects_takes_uris_with_any_characters(spark):
     assert got == {1: (True, 3, None), 2: (False, None, None), 3: (False, None, None)}
 
 
+def test_failed_checks_are_told_from_absent_objects(spark):
+    folder = new_work_dir(spark, "spellings")
+    os.makedirs(folder[len("file:"):])
+    open(f"{folder[len('file:'):]}/a", "wb").close()
+    manifest = spark.createDataFrame(
+        [(1, f"{folder}/a"), (2, f"{folder}//a"), (3, f"{folder}/./a"), (4, f"{folder}/a/"),
+         (5, "unknown://bucket/a"), (6, f"{folder}/a")], "id int, p string")
+    got = {r.id: (r.exists, r.error) for r in check_objects(manifest, F.col("p"), ["id"]).collect()}
+    assert "unknown" in got.pop(5)[1]
+    assert got == {1: (True, None), 2: (False, None), 3: (False, None), 4: (False, None), 6: (True, None)}
+
+
 def test_offloaded_values_read_back_byte_for_byte(spark):
     from dayloom.sources.objects import offload_values
 

@@ -82,6 +82,17 @@ def test_append_rejects_whole_batch(spark):
     assert sorted(r.line_id for r in report.collect()) == [2, 5]
 
 
+def test_many_rejected_batches_are_joined_instead_of_broadcast(spark, monkeypatch):
+    spec = TB.TableSpec(schema=LOG, max_lengths={"dag_id": 1})
+    rows = spark.createDataFrame([(1, "a", D1), (2, "bb", D1), (3, "cc", D2), (4, "d", D3), (5, "e", None)], LOG)
+    for limit in (2, 1):
+        monkeypatch.setattr(TB, "MAX_BROADCAST_BATCHES", limit)
+        accepted, report = TB.split_batches(rows, spec, "dt")
+        assert [r.seq for r in accepted.collect()] == [4]
+        assert sorted((r.seq, r.violations) for r in report.collect()) == [
+            (2, ["dag_id_too_long"]), (3, ["dag_id_too_long"])]
+
+
 def _log_table(spark):
     table = _table(spark, LOG, "dt")
     rows = [(1, "a", D1), (2, "b", D1), (3, "a", D2), (4, None, D2), (5, "a", D3), (6, "b", D3), (6, "b", D3)]
@@ -121,6 +132,16 @@ def test_replace_by_key_once_equals_twice(spark):
     assert once == [(2, "b", D1), (3, "a", D2), (10, "a", D1), (11, "c", D1)]
 
 
+def test_replace_by_key_finds_keys_stored_under_other_days(spark):
+    table = _table(spark, LOG, "dt")
+    TB.insert_rows(spark.createDataFrame([(1, "a", D1), (2, "b", D2), (3, "c", D2)], LOG), table)
+    new = spark.createDataFrame([(1, "moved", D3), (2, "moved", D3), (4, "new", D3)], LOG)
+    assert TB.replace_by_key(spark, new, table, ["seq"], "dt") == [D1, D2, D3]
+    assert TB.replace_by_key(spark, new, table, ["seq"], "dt") == [D3]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [
+        (1, "moved", D3), (2, "moved", D3), (3, "c", D2), (4, "new", D3)]
+
+
 def test_backfill_touches_only_the_range(spark):
     schema = T.StructType([T.StructField("dag_id", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("dt", T.DateType())])
