@@ -52,19 +52,27 @@ def moving_medians(samples: DataFrame, keys: Sequence[str], day: str, value: str
         window("baseline", "_before", F.col("_day") - days, F.col("_day") - 1))).alias("_w"),
     ).select(*by_day, "samples", "_w.*").withColumn("_size", size(F.col("_counted")))
     middle = F.array_distinct(F.array(F.expr("(_size + 1) div 2"), F.expr("(_size + 2) div 2")))
-    wanted = windows.where("_size > 0").withColumn("_rank", F.explode(middle))
 
-    def reach(found: Column, r: Column) -> Column:
-        return F.when(found["seen"] < F.col("_rank"), F.struct(
-            (found["seen"] + r["_n"]).alias("seen"), r["_range"].alias("at"))).otherwise(found)
-
-    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("at"))
-    wanted = wanted.withColumn("_at", F.aggregate("_counted", start, reach)["at"])
-    lower = size(F.filter("_counted", lambda r: r["_range"] < F.col("_at")))
+    def place_of(rank: Column) -> Column:
+        """The range that holds the value of this rank, and the value's rank inside of it."""
+        def reach(found: Column, r: Column) -> Column:
+            # Several days can count values of one range; "lower" are those of lower ranges.
+            lower = F.when(r["_range"] == found["at"], found["lower"]).otherwise(found["seen"])
+            return F.when(found["seen"] < rank, F.struct(
+                (found["seen"] + r["_n"]).alias("seen"), lower.alias("lower"),
+                r["_range"].alias("at"))).otherwise(found)
+
+        none = F.lit(0).cast("long")
+        start = F.struct(none.alias("seen"), none.alias("lower"), none.alias("at"))
+        return F.aggregate("_counted", start, reach, lambda found: F.struct(
+            rank.alias("_rank"), (rank - found["lower"]).alias("_rest"), found["at"].alias("_range")))
+
+    # One pass over the counts for each rank, inside the generator: as a plain column, the
+    # search would be repeated wherever the optimizer puts a condition on its result.
     span = F.sequence(F.floor(F.col("_first") / days), F.floor(F.col("_last") / days))
-    wanted = wanted.withColumn("_rest", F.col("_rank") - lower).select(
-        *by_day, "samples", "_window", "_rank", "_rest", "_first", "_last",
-        F.col("_at").alias("_range"), F.explode(span).alias("_span"))
+    wanted = windows.where("_size > 0").select(
+        *by_day, "samples", "_window", "_first", "_last", F.inline(F.transform(middle, place_of)),
+    ).withColumn("_span", F.explode(span))
 
     values = counts.select(*keys, "_range", "_value", "_n", number.alias("_of"),
                            F.floor(number / days).alias("_span"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import random
+import time
 from statistics import median
 
 import pytest
@@ -75,3 +76,22 @@ def test_moving_medians_equal_plain_medians(spark):
         before = [v for key, day, v in rows if key == k and 1 <= (d - day).days <= 7]
         assert (samples, own) == (len(today), pytest.approx(median(today)))
         assert baseline == (pytest.approx(median(before)) if before else None)
+
+
+def test_moving_medians_of_many_different_values(spark):
+    """The middle of a window is found in one pass, so widely spread values stay cheap."""
+    days, each = 45, 200
+    df = spark.range(days * each).selectExpr(
+        "'k' AS k", f"date_add(DATE '2025-01-01', CAST(id div {each} AS INT)) AS day",
+        f"exp(id % {each} / 20.0D) + id div {each} AS v")
+    values = {}
+    for row in df.collect():
+        values.setdefault(row.day, []).append(row.v)
+    begun = time.monotonic()
+    found = {r.day: r for r in moving_medians(df, ["k"], "day", "v", 28).collect()}
+    assert time.monotonic() - begun < 60
+    last = max(values)
+    before = [v for d, own in values.items() if 1 <= (last - d).days <= 28 for v in own]
+    assert len(found) == days and found[last].samples == each
+    assert found[last].median == pytest.approx(median(values[last]))
+    assert found[last].baseline == pytest.approx(median(before))
