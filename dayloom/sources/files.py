@@ -108,6 +108,28 @@ def read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
     return spark.read.text(path, wholetext=whole)
 
 
+# Files that Hadoop's text reader unpacks by their ending.
+PACKED = ("gz", "bz2", "deflate", "snappy", "lz4", "zst")
+TASKS_PER_CORE = 32
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``DataFrame[value: string, _file: string]``: the text and name of every file.
+
+    Made for very many small files. The text reader sets up a record reader and looks for
+    codecs per file, which takes longer than the file itself, so only packed files go
+    through it. Spark plans some 30 small files per task; here tasks are merged, up to
+    ``TASKS_PER_CORE`` for each core.
+    """
+    name = F.col("_metadata.file_name").alias("_file")
+    plain = spark.read.format("binaryFile").load(path).select(
+        F.col("content").cast("string").alias("value"), name
+    ).where(~F.col("_file").rlike(rf"\.({'|'.join(PACKED)})$"))
+    packed = spark.read.option("pathGlobFilter", f"*.{{{','.join(PACKED)}}}").text(
+        path, wholetext=True).select("value", name)
+    return plain.union(packed).coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*$") -> DataFrame:
     """Read exchange-rate payload files, one JSON document per file, possibly over
     several lines.
@@ -117,9 +139,7 @@ def read_rates(spark: SparkSession, path: str, id_pattern: str = r"([0-9]+)[^/]*
     that are not one JSON object give no row. ``fetch_id`` is taken from the file name with
     ``id_pattern``.
     """
-    raw = with_parsed_body(spark.read.text(path, wholetext=True).select(
-        "value", F.col("_metadata.file_name").alias("_file")
-    ), "value")
+    raw = with_parsed_body(read_documents(spark, path), "value")
     p = rate_parts(F.col("_parsed"))
     rates = F.map_from_entries(
         F.transform(p["entries"], lambda e: F.struct(e["currency"], e["rate"]))

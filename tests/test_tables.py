@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import uuid
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -224,3 +226,15 @@ def test_bound_sql_values_never_change_the_query(spark):
     sql = "SELECT count(*) AS n FROM {t} WHERE name = :v"
     assert run_bound_sql(spark, sql, {"v": "a'b"}, t=df).first().n == 1
     assert run_bound_sql(spark, sql, {"v": "x' OR '1'='1"}, t=df).first().n == 0
+
+
+def test_many_small_payload_files_share_tasks(spark, tmp_path):
+    for i in range(5000):
+        (tmp_path / f"{i}.json").write_text('{"base": "USD"}', encoding="utf-8")
+    with gzip.open(tmp_path / "5000.json.gz", "wt", encoding="utf-8") as packed:
+        packed.write('{"base": "EUR",\r\n "rates": {"é": 1.5}}')
+    rates = files.read_rates(spark, str(tmp_path))
+    assert rates.rdd.getNumPartitions() <= 32 * spark.sparkContext.defaultParallelism
+    assert rates.where("base = 'USD'").select("fetch_id").distinct().count() == 5000
+    assert [tuple(r) for r in rates.where("base = 'EUR'").select("fetch_id", "rates").collect()] == [
+        (5000, {"é": Decimal("1.5")})]
