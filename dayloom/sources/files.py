@@ -40,13 +40,17 @@ CSV_OPTIONS = {
 }
 
 
+# A CSV file whose values span lines is read by one task, so none may grow with the table.
+ROWS_PER_FILE = 100_000
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write comma-delimited CSV with a header per part file.
+    """Write comma-delimited CSV with a header per part file of up to ``ROWS_PER_FILE`` rows.
 
     Values with commas, quotes or line breaks are quoted, quotes doubled; outer
     spaces are kept; NULL is written as an empty field and the empty string as ``""``.
     """
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def _csv_field(name: str, alone: bool) -> Column:
@@ -69,13 +73,14 @@ def export_query_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     names = spark.range(1).select(*[F.lit(c).alias(c) for c in df.columns])
     fields = [_csv_field(c, alone) for c in df.columns]
     header = names.select(F.concat_ws(",", *fields)).first()[0]
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The lower 33 bits number the rows of a task; a new file begins every ROWS_PER_FILE rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % ROWS_PER_FILE == 0
     record = F.concat_ws(",", *fields)
     lines = df.select(F.when(first, F.concat(F.lit(header + "\r\n"), record))
                       .otherwise(record).alias("value"))
 
     def write(rows: DataFrame, how: str) -> None:
-        rows.write.mode(how).options(lineSep="\r\n", maxRecordsPerFile=0).text(path)
+        rows.write.mode(how).options(lineSep="\r\n", maxRecordsPerFile=ROWS_PER_FILE).text(path)
 
     write(lines, mode)
     if spark.read.text(path).isEmpty():  # no rows: the column names alone

@@ -238,3 +238,16 @@ def test_many_small_payload_files_share_tasks(spark, tmp_path):
     assert rates.where("base = 'USD'").select("fetch_id").distinct().count() == 5000
     assert [tuple(r) for r in rates.where("base = 'EUR'").select("fetch_id", "rates").collect()] == [
         (5000, {"é": Decimal("1.5")})]
+
+
+def test_large_csv_exports_are_cut_into_files(spark):
+    rows = spark.range(250_001).selectExpr("id", "concat('line\\n', id) AS s").coalesce(1)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType())])
+    for write, read in ((files.export_csv, files.read_csv),
+                        (files.export_query_csv, files.read_query_csv)):
+        path = new_work_dir(spark, "csv-large")
+        write(rows, path)
+        back = read(spark, path, schema)
+        sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+        assert sorted(sizes) == [50_001, 100_000, 100_000]
+        assert back.exceptAll(rows).isEmpty() and back.count() == 250_001
